@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 POINT_TYPE = "struct<x:double,y:double>"
@@ -149,21 +149,39 @@ _XI0 = _xi0()
 
 
 def project_tm(lon: Column, lat: Column) -> Column:
-    """struct(x, y) of WGS84 lon/lat on the Korean unified grid (metres)."""
-    phi = F.radians(lat)
+    """struct(x, y) of WGS84 lon/lat on the Korean unified grid (metres).
+
+    The Krueger sums run as one ``aggregate`` over the six series terms, so the angles appear
+    once in the expression: filters that Spark pushes through it stay small.
+    """
     lam = F.radians(lon) - math.radians(TM_LON0)
-    s = F.sin(phi)
-    t = F.sinh(F.atanh(s) - _E * F.atanh(s * _E))
+    s = F.sin(F.radians(lat))
+    t = F.sinh(F.atanh(s) - F.atanh(s * _E) * _E)
     xi_p = F.atan2(t, F.cos(lam))
     eta_p = F.atanh(F.sin(lam) / F.sqrt(t * t + 1.0))
-    xi = xi_p
-    eta = eta_p
-    for j, a in enumerate(_ALPHA, start=1):
-        xi = xi + F.sin(xi_p * (2 * j)) * F.cosh(eta_p * (2 * j)) * a
-        eta = eta + F.cos(xi_p * (2 * j)) * F.sinh(eta_p * (2 * j)) * a
-    x = eta * (TM_K0 * _RECT) + TM_FE
-    y = (xi - _XI0) * (TM_K0 * _RECT) + TM_FN
-    return F.struct(x.alias("x"), y.alias("y"))
+    alphas = F.array(*[F.lit(a) for a in _ALPHA])
+    init = F.struct(xi_p.alias("xi0"), eta_p.alias("eta0"), xi_p.alias("xi"),
+                    eta_p.alias("eta"))
+
+    def term(acc, j):
+        a = F.element_at(alphas, j)
+        k = (j * 2).cast("double")
+        return F.struct(
+            acc["xi0"].alias("xi0"), acc["eta0"].alias("eta0"),
+            (acc["xi"] + F.sin(acc["xi0"] * k) * F.cosh(acc["eta0"] * k) * a).alias("xi"),
+            (acc["eta"] + F.cos(acc["xi0"] * k) * F.sinh(acc["eta0"] * k) * a).alias("eta"))
+
+    sums = F.aggregate(F.sequence(F.lit(1), F.lit(len(_ALPHA))), init, term)
+    return F.struct((sums["eta"] * (TM_K0 * _RECT) + TM_FE).alias("x"),
+                    ((sums["xi"] - _XI0) * (TM_K0 * _RECT) + TM_FN).alias("y"))
+
+
+def with_projection(df: DataFrame, lon: str = "lon", lat: str = "lat", x: str = "x",
+                    y: str = "y") -> DataFrame:
+    """Adds columns ``x, y``: ``lon``/``lat`` projected with :func:`project_tm`."""
+    xy = project_tm(F.col(lon), F.col(lat))
+    return df.withColumn("_tm_xy", xy).withColumn(x, F.col("_tm_xy.x")).withColumn(
+        y, F.col("_tm_xy.y")).drop("_tm_xy")
 
 
 def project_tm_sql(lon: str, lat: str) -> tuple[str, str]:

@@ -3,9 +3,7 @@
 A window is ``[t0_d - before, t0_d + after]`` on a candidate link, where ``t0_d`` is the event
 hour moved to day ``d``. The join with the pings is an equi-join on (link, time bucket): each
 window lists the (at most three, for hour buckets) buckets it overlaps, each ping has one bucket,
-so a ping meets a window at most once, and the exact time range is a residual filter. Spark
-broadcasts the window side when adaptive execution measures it small, and otherwise shuffles
-both sides on (link, bucket); skewed buckets of a busy link are split by the skew handling.
+so a ping meets a window at most once, and the exact time range is a residual filter.
 """
 
 from __future__ import annotations
@@ -45,12 +43,19 @@ def window_pings(windows: DataFrame, pings: DataFrame, params: Params = DEFAULT)
 
     ``pings`` has ``trip_id, point_time, link_num, speed``. Repeated pings stay repeated, and
     one ping can serve several events.
+
+    The window side is counted first. When it has at most ``params.broadcast_max_rows`` rows
+    it is broadcast and the pings are filtered where they are read, with no ping shuffle;
+    beyond that both sides are shuffled on (link, bucket), with skewed buckets split by
+    adaptive execution.
     """
     b = params.join_bucket_s
     w = windows.withColumn("bucket", F.explode(F.sequence(
         F.floor((F.col("t0d") - params.before_s) / b), F.floor((F.col("t0d") + params.after_s) / b))))
     p = pings.withColumn("bucket", F.floor(F.col("point_time") / b))
-    joined = p.join(w, ["link_num", "bucket"]).filter(
+    small = w.count() <= params.broadcast_max_rows
+    side = F.broadcast(w) if small else w.hint("shuffle_merge")
+    joined = p.join(side, ["link_num", "bucket"]).filter(
         F.col("point_time").between(F.col("t0d") - params.before_s, F.col("t0d") + params.after_s))
     return joined.select(
         "event_id", "day_off", "link_id", "trip_id", "point_time", "speed",

@@ -28,13 +28,16 @@ def slowest_per_trip_bin(pings: DataFrame, key: Sequence[str] = WINDOW_KEY,
 
 
 def speed_counts(slowest: DataFrame, key: Sequence[str] = WINDOW_KEY,
-                 bin_col: str = "bin") -> DataFrame:
+                 bin_col: str = "bin", partition_by: Sequence[str] = ("event_id",)) -> DataFrame:
     """``*key, bin, speed, cnt``: how many trips had each slowest speed in the bin.
 
-    Repartitioned by the window key so every later step on a link window reuses it.
+    The counting shuffle spreads on the full key (with map-side partial counts), so a busy
+    link is split across tasks. Its output is bounded by the distinct speeds per bin, and is
+    then hash-partitioned by ``partition_by`` (a prefix of every later key): medians,
+    quantiles, drops, statistics and ranks of an event all reuse that one partitioning.
     """
-    return (slowest.groupBy(*key, bin_col, "speed").agg(F.count(F.lit(1)).alias("cnt"))
-            .repartition(*key))
+    counts = slowest.groupBy(*key, bin_col, "speed").agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.repartition(*partition_by)
 
 
 def _value_at_rank(rank):

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from slowlink.operators import deltas, interval, ranking, scoring, spatial
 from slowlink.params import DEFAULT, Params
+from slowlink.session import materialize
 from slowlink.sources import accidents as acc
 from slowlink.sources import links as lk
 from slowlink.sources import pings as pg
@@ -42,8 +43,8 @@ class Attribution:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return spatial.links_within(self.events, self.links, self.params.radius_m,
-                                    params=self.params)
+        return materialize(spatial.links_within(self.events, self.links, self.params.radius_m,
+                                                params=self.params))
 
     @cached_property
     def days(self) -> DataFrame:
@@ -63,7 +64,7 @@ class Attribution:
 
     @cached_property
     def counts(self) -> DataFrame:
-        return scoring.speed_counts(self.slowest)
+        return materialize(scoring.speed_counts(self.slowest))
 
     @cached_property
     def medians(self) -> DataFrame:
@@ -75,7 +76,7 @@ class Attribution:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return scoring.link_bin_scores(self.medians, self.quantiles)
+        return materialize(scoring.link_bin_scores(self.medians, self.quantiles))
 
     @cached_property
     def busy(self) -> DataFrame:

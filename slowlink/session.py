@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # settings every job relies on: adaptive execution (runtime broadcast decisions from measured
 # sizes, skew splitting, partition coalescing) and runtime bloom filters on big scans
@@ -13,10 +14,18 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # no broadcast from size estimates (they are unreliable after filters and explodes);
+    # adaptive execution broadcasts a join side only after measuring it
+    "spark.sql.autoBroadcastJoinThreshold": "10MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # joins of two sides hash-partitioned on a common key prefix (the event id) need no
+    # further shuffle
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.legacy.javaCharsets": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -38,7 +47,7 @@ def build_session(master: str | None = None, app_name: str = "slowlink",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in JOB_CONF.items():
-        if key != "spark.ui.enabled":
+        if not key.startswith("spark.ui."):
             spark.conf.set(key, value)
     ensure_checkpoint_dir(spark, checkpoint_dir)
     return spark
@@ -71,3 +80,18 @@ def shared_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if fresh:
         path = os.path.join(path, uuid.uuid4().hex)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for small intermediates read several times.
+
+    With a shared ``spark.checkpoint.dir`` the rows are checkpointed there (reliable: a lost
+    executor does not lose them); without one they are persisted in memory and disk.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None):
+        ensure_checkpoint_dir(spark)
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept

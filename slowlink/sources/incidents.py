@@ -11,8 +11,8 @@ from slowlink.params import DEFAULT, Params
 
 def project_incidents(incidents: DataFrame) -> DataFrame:
     """``incident_id, x, y``: incident positions on the projected grid."""
-    xy = geo.project_tm(F.col("lon"), F.col("lat"))
-    return incidents.select("incident_id", xy["x"].alias("x"), xy["y"].alias("y"))
+    return geo.with_projection(incidents.select("incident_id", "lon", "lat")).select(
+        "incident_id", "x", "y")
 
 
 def labelled_events(incidents: DataFrame, params: Params = DEFAULT) -> DataFrame:
@@ -20,15 +20,14 @@ def labelled_events(incidents: DataFrame, params: Params = DEFAULT) -> DataFrame
 
     ``event_id, event_date, hour, t0, x, y, answer_link``; the hour drops minutes and seconds.
     """
-    xy = geo.project_tm(F.col("lon"), F.col("lat"))
     date = timefn.parse_local_date(F.substring("occur_ts", 1, 10))
     hour = F.substring("occur_ts", 12, 2).try_cast("int")
-    return (incidents.filter(F.col("dist_m") < params.label_distance_m)
+    kept = incidents.filter(F.col("dist_m") < params.label_distance_m)
+    return (geo.with_projection(kept)
             .select(F.col("incident_id").alias("event_id"), date.alias("event_date"),
                     hour.alias("hour"),
                     timefn.local_epoch(date, hour, params.utc_offset_s).alias("t0"),
-                    xy["x"].alias("x"), xy["y"].alias("y"),
-                    F.col("link_id").cast("string").alias("answer_link")))
+                    "x", "y", F.col("link_id").cast("string").alias("answer_link")))
 
 
 def as_accident_records(labelled: DataFrame) -> DataFrame:
