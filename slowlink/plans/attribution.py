@@ -34,12 +34,13 @@ class Attribution:
     Every stage is a lazy DataFrame; Spark plans the stages a report uses as one job.
     """
 
-    def __init__(self, events: DataFrame, links: DataFrame, pings: DataFrame,
-                 params: Params = DEFAULT):
+    def __init__(self, events: DataFrame, links: DataFrame, pings: DataFrame | None,
+                 params: Params = DEFAULT, window_pings: DataFrame | None = None):
         self.events = events
         self.links = links
         self.pings = pings
         self.params = params
+        self._window_pings = window_pings
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -54,9 +55,16 @@ class Attribution:
     def windows(self) -> DataFrame:
         return interval.candidate_windows(self.days, self.candidates)
 
+    def join_window_pings(self, pings: DataFrame) -> DataFrame:
+        """Pings (``trip_id, point_time, link_num, speed``) inside the events' windows."""
+        return interval.window_pings(self.windows, pings, self.params)
+
     @cached_property
     def window_pings(self) -> DataFrame:
-        return interval.window_pings(self.windows, self.pings, self.params)
+        """Window pings: joined from ``pings``, or the ones given (e.g. staged by a stream)."""
+        if self._window_pings is not None:
+            return self._window_pings
+        return self.join_window_pings(self.pings)
 
     @cached_property
     def slowest(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -75,7 +76,10 @@ def shared_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        # a single-machine session without a configured folder gets a private one
+        base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="slowlink-"))
     path = os.path.join(base, "slowlink", *parts)
     if fresh:
         path = os.path.join(path, uuid.uuid4().hex)

@@ -25,6 +25,17 @@ PING_CSV_SCHEMA = T.StructType([
 
 LANDED_COLUMNS = ["day", "trip_id", "point_time", "point_x", "point_y", "link_id", "speed"]
 
+# the landed ping table, partitioned by day
+LANDED_SCHEMA = T.StructType([
+    T.StructField("trip_id", T.StringType()),
+    T.StructField("point_time", T.LongType()),
+    T.StructField("point_x", T.DoubleType()),
+    T.StructField("point_y", T.DoubleType()),
+    T.StructField("link_id", T.StringType()),
+    T.StructField("speed", T.DoubleType()),
+    T.StructField("day", T.DateType()),
+])
+
 
 def file_day(src_file: Column) -> Column:
     """Local day written in a ping file name: the 8 digits after 'alltraj_'."""
