@@ -44,7 +44,7 @@ def main(argv=None) -> None:
         else:
             df.show(50, truncate=False)
         return
-    getattr(jobs, ns.job)(spark, ns.args[0], ns.args[1])
+    jobs.run(spark, ns.job, ns.args[0], ns.args[1])
 
 
 if __name__ == "__main__":
