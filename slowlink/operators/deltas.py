@@ -8,7 +8,7 @@ on the event day it stays missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slowlink.params import DEFAULT, Params
@@ -19,22 +19,24 @@ DAY_KEY = ["event_id", "day_off"]
 def adjacent_bin_diffs(scores: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """``event_id, day_off, link_id, bin, diff`` with diff = scale * (score[b] - score[next b]).
 
-    ``scores`` has ``event_id, day_off, link_id, bin, score``.
+    ``scores`` has ``event_id, day_off, link_id, bin, score``, one row per key. Per (event,
+    day, link) the scores become a bin -> score map, and per (event, day) the present bins a
+    sorted array; both hold at most one entry per bin of the window. Their join on (event,
+    day) lists, for every link of the day, each present bin with the next present bin.
     """
-    present = scores.select(*DAY_KEY, "bin").distinct()
-    present = (present.withColumn("next_bin", F.lead("bin").over(
-        Window.partitionBy(*DAY_KEY).orderBy("bin")))
-        .filter(F.col("next_bin").isNotNull()))
-    link_days = scores.select(*DAY_KEY, "link_id").distinct()
-    grid = link_days.join(present, DAY_KEY)
-    here = scores.select(*DAY_KEY, "link_id", "bin", F.col("score").alias("s_here"))
-    there = scores.select(*DAY_KEY, "link_id", F.col("bin").alias("next_bin"),
-                          F.col("score").alias("s_next"))
-    raw = (F.col("s_here") - F.col("s_next")) * F.lit(params.score_scale)
+    by_link = scores.groupBy(*DAY_KEY, "link_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("bin", "score"))).alias("by_bin"))
+    by_day = scores.groupBy(*DAY_KEY).agg(F.array_sort(F.collect_set("bin")).alias("bins"))
+    bins = F.col("bins")
+    steps = F.transform(F.slice(bins, 1, F.size(bins) - 1),
+                        lambda b, i: F.struct(b.alias("bin"),
+                                              F.element_at(bins, i + 2).alias("next_bin")))
+    grid = by_link.join(by_day, DAY_KEY).select(*DAY_KEY, "link_id", "by_bin",
+                                                F.inline(steps))
+    raw = ((F.try_element_at("by_bin", F.col("bin"))
+            - F.try_element_at("by_bin", F.col("next_bin"))) * F.lit(params.score_scale))
     diff = F.when(F.col("day_off") == 0, raw).otherwise(F.coalesce(raw, F.lit(0.0)))
-    return (grid.join(here, DAY_KEY + ["link_id", "bin"], "left")
-            .join(there, DAY_KEY + ["link_id", "next_bin"], "left")
-            .select(*DAY_KEY, "link_id", "bin", diff.alias("diff")))
+    return grid.select(*DAY_KEY, "link_id", "bin", diff.alias("diff"))
 
 
 def diff_summary(diffs: DataFrame) -> DataFrame:

@@ -28,15 +28,21 @@ def slowest_per_trip_bin(pings: DataFrame, key: Sequence[str] = WINDOW_KEY,
 
 
 def speed_counts(slowest: DataFrame, key: Sequence[str] = WINDOW_KEY,
-                 bin_col: str = "bin", partition_by: Sequence[str] = ("event_id",)) -> DataFrame:
+                 bin_col: str = "bin") -> DataFrame:
     """``*key, bin, speed, cnt``: how many trips had each slowest speed in the bin.
 
     The counting shuffle spreads on the full key (with map-side partial counts), so a busy
-    link is split across tasks. Its output is bounded by the distinct speeds per bin, and is
-    then hash-partitioned by ``partition_by`` (a prefix of every later key): medians,
-    quantiles, drops, statistics and ranks of an event all reuse that one partitioning.
+    link is split across tasks. Its output is bounded by the distinct speeds per bin.
+    """
+    return slowest.groupBy(*key, bin_col, "speed").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def cluster_by(counts: DataFrame, partition_by: Sequence[str] = ("event_id",)) -> DataFrame:
+    """Hash-partition the value counts by ``partition_by``, a prefix of every later key.
+
+    Medians, quantiles, scores, drops, statistics and ranks of an event then all reuse this one
+    partitioning: none of their groupings, windows or joins shuffles again.
     """
-    counts = slowest.groupBy(*key, bin_col, "speed").agg(F.count(F.lit(1)).alias("cnt"))
     return counts.repartition(*partition_by)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from slowlink.operators import deltas, interval, ranking, scoring, spatial
 from slowlink.params import DEFAULT, Params
-from slowlink.session import materialize
+from slowlink.session import materialize, materialize_clustered
 from slowlink.sources import accidents as acc
 from slowlink.sources import links as lk
 from slowlink.sources import pings as pg
@@ -72,7 +72,8 @@ class Attribution:
 
     @cached_property
     def counts(self) -> DataFrame:
-        return materialize(scoring.speed_counts(self.slowest))
+        # written bucketed by event: every later stage of an event reads its bucket in place
+        return materialize_clustered(scoring.speed_counts(self.slowest), ["event_id"])
 
     @cached_property
     def medians(self) -> DataFrame:
@@ -84,7 +85,7 @@ class Attribution:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return materialize(scoring.link_bin_scores(self.medians, self.quantiles))
+        return scoring.link_bin_scores(self.medians, self.quantiles)
 
     @cached_property
     def busy(self) -> DataFrame:

@@ -120,7 +120,8 @@ def network_bin_scores(spark: SparkSession, source_dir: str,
                      (F.floor(F.col("point_time") / params.bin_s) * params.bin_s)
                      .cast("long").alias("bin_start")))
     slowest = scoring.slowest_per_trip_bin(pings, NETWORK_KEY, "bin_start")
-    counts = scoring.speed_counts(slowest, NETWORK_KEY, "bin_start", partition_by=NETWORK_KEY)
+    counts = scoring.cluster_by(scoring.speed_counts(slowest, NETWORK_KEY, "bin_start"),
+                              NETWORK_KEY)
     medians = scoring.bin_medians(counts, NETWORK_KEY, "bin_start")
     quantiles = scoring.window_quantile(counts, params, NETWORK_KEY)
     return scoring.link_bin_scores(medians, quantiles, NETWORK_KEY, "bin_start")

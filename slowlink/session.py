@@ -99,3 +99,23 @@ def materialize(df: DataFrame) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+def materialize_clustered(df: DataFrame, keys: list[str] | tuple[str, ...],
+                          buckets: int | None = None) -> DataFrame:
+    """Write ``df`` once as a table bucketed by ``keys`` in the shared folder and read it back.
+
+    The table cuts the lineage like a checkpoint (a lost executor loses nothing written), and,
+    unlike a checkpoint under adaptive execution, it keeps its hash partitioning: every later
+    grouping, window or join whose key starts with ``keys`` reads the buckets in place, with no
+    further shuffle, however many branches of a plan read the table. Each bucket is one file,
+    since the rows are shuffled into their buckets before the write. ``buckets`` defaults to
+    the session's shuffle partition count.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"slowlink_{uuid.uuid4().hex}"
+    path = shared_dir(spark, "tables", name)
+    (df.repartition(n, *keys).write.bucketBy(n, *keys).option("path", path)
+     .mode("errorifexists").saveAsTable(name))
+    return spark.table(name)
