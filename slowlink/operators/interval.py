@@ -44,19 +44,24 @@ def window_pings(windows: DataFrame, pings: DataFrame, params: Params = DEFAULT)
     ``pings`` has ``trip_id, point_time, link_num, speed``. Repeated pings stay repeated, and
     one ping can serve several events.
 
-    The window side is counted first. When it has at most ``params.broadcast_max_rows`` rows
-    it is broadcast and the pings are filtered where they are read, with no ping shuffle;
-    beyond that both sides are shuffled on (link, bucket), with skewed buckets split by
-    adaptive execution.
+    The window side is measured first, in one small job: its row count and its time span.
+    The span becomes a range filter on ``point_time`` that reaches the Parquet reader, so
+    row groups outside every window are skipped. When the window side has at most
+    ``params.broadcast_max_rows`` rows it is broadcast and the pings are filtered where they
+    are read, with no ping shuffle; beyond that both sides are shuffled on (link, bucket),
+    with skewed buckets split by adaptive execution.
     """
     b = params.join_bucket_s
-    w = windows.withColumn("bucket", F.explode(F.sequence(
-        F.floor((F.col("t0d") - params.before_s) / b), F.floor((F.col("t0d") + params.after_s) / b))))
+    start = F.col("t0d") - params.before_s
+    end = F.col("t0d") + params.after_s
+    w = windows.withColumn("bucket", F.explode(F.sequence(F.floor(start / b), F.floor(end / b))))
+    n, lo, hi = windows.agg(F.count(F.lit(1)), F.min(start), F.max(end)).first()
+    n_rows = n * (params.before_s + params.after_s) // b + n
     p = pings.withColumn("bucket", F.floor(F.col("point_time") / b))
-    small = w.count() <= params.broadcast_max_rows
-    side = F.broadcast(w) if small else w.hint("shuffle_merge")
-    joined = p.join(side, ["link_num", "bucket"]).filter(
-        F.col("point_time").between(F.col("t0d") - params.before_s, F.col("t0d") + params.after_s))
+    if lo is not None:
+        p = p.filter(F.col("point_time").between(lo, hi))
+    side = F.broadcast(w) if n_rows <= params.broadcast_max_rows else w.hint("shuffle_merge")
+    joined = p.join(side, ["link_num", "bucket"]).filter(F.col("point_time").between(start, end))
     return joined.select(
         "event_id", "day_off", "link_id", "trip_id", "point_time", "speed",
         timefn.relative_bin(F.col("point_time"), F.col("t0d"), params.bin_s).alias("bin"))

@@ -46,8 +46,9 @@ class Params:
     sample_seed: int = 33
     # time bucket of the window join, seconds
     join_bucket_s: int = 3600
-    # largest window table (rows) broadcast to the ping scan; beyond it both sides shuffle
-    broadcast_max_rows: int = 2_000_000
+    # largest window table (rows, one per window and time bucket, about 60 bytes each)
+    # broadcast to the ping scan; beyond it both sides shuffle
+    broadcast_max_rows: int = 1_000_000
     # grid cell of the distance join, metres; None means twice the radius
     cell_m: float | None = None
 
