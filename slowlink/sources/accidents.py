@@ -48,7 +48,7 @@ def accident_quarantine(accidents: DataFrame, params: Params = DEFAULT) -> DataF
             .select(F.col("event_id").alias("acdnt_no"), "reason"))
 
 
-def read_accident_csv(spark: SparkSession, path: str, encoding: str = "x-windows-949") -> DataFrame:
+def read_accident_csv(spark: SparkSession, path, encoding: str = "x-windows-949") -> DataFrame:
     """Read accident CSV files (header row) in the given text encoding.
 
     Korean exports are usually cp949 (``x-windows-949``) or EUC-KR; these need
@@ -56,3 +56,28 @@ def read_accident_csv(spark: SparkSession, path: str, encoding: str = "x-windows
     """
     return (spark.read.schema(ACCIDENTS_SCHEMA).option("header", "true")
             .option("encoding", encoding).option("mode", "PERMISSIVE").csv(path))
+
+
+# the replacement character a decoder emits for bytes that are not valid in its encoding
+REPLACEMENT_CHAR = "\ufffd"
+
+
+def read_accident_files(spark: SparkSession, path: str, fallback: str = "x-windows-949",
+                        first: str = "UTF-8") -> DataFrame:
+    """Read accident CSV files whose encoding varies by file: ``first``, else ``fallback``.
+
+    Every file is read as ``first``; a file whose text decodes with replacement characters
+    is read again as ``fallback``. The check is one distributed pass that returns only the
+    names of such files (one small row per file), so only those are read twice.
+    """
+    text_cols = [f.name for f in ACCIDENTS_SCHEMA.fields if f.dataType.typeName() == "string"]
+    decoded = read_accident_csv(spark, path, first).withColumn(
+        "_file", F.col("_metadata.file_path"))
+    broken = F.lit(False)
+    for c in text_cols:
+        broken = broken | F.coalesce(F.col(c).contains(REPLACEMENT_CHAR), F.lit(False))
+    bad = [r[0] for r in decoded.filter(broken).select("_file").distinct().collect()]
+    if not bad:
+        return decoded.drop("_file")
+    kept = decoded.filter(~F.col("_file").isin(bad)).drop("_file")
+    return kept.unionByName(read_accident_csv(spark, bad, fallback))

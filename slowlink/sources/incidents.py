@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slowlink.functions import geo, timefn
 from slowlink.params import DEFAULT, Params
@@ -38,3 +39,31 @@ def as_accident_records(labelled: DataFrame) -> DataFrame:
         F.concat(F.lpad(F.col("hour").cast("string"), 2, "0"), F.lit("시")).alias("occrrnc_time_dc"),
         F.col("x").alias("x_crdnt_crdnt"), F.col("y").alias("y_crdnt_crdnt"),
         F.col("answer_link").alias("link_id"))
+
+
+# the traffic-centre export: UTF-8 CSV with a header row in Korean
+# 돌발일시 = occurrence time, 링크아이디 = link id, 거리 = distance to the link (m), X = lon, Y = lat
+INCIDENT_CSV_SCHEMA = T.StructType([
+    T.StructField("돌발일시", T.StringType()),
+    T.StructField("링크아이디", T.LongType()),
+    T.StructField("거리", T.DoubleType()),
+    T.StructField("X", T.DoubleType()),
+    T.StructField("Y", T.DoubleType()),
+])
+
+
+def read_incident_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Read traffic-centre incident CSV files into the incidents layout.
+
+    The export has no record id, so ``incident_id`` is a hash of the record's file and
+    fields: stable across reruns, and equal only for records that repeat exactly.
+    """
+    raw = (spark.read.schema(INCIDENT_CSV_SCHEMA).option("header", "true")
+           .option("encoding", encoding).option("enforceSchema", "false").csv(path))
+    fields = [F.col(f.name) for f in INCIDENT_CSV_SCHEMA.fields]
+    return raw.select(
+        F.xxhash64(F.col("_metadata.file_name"), *fields).alias("incident_id"),
+        F.col("돌발일시").alias("occur_ts"), F.col("링크아이디").alias("link_id"),
+        F.col("거리").alias("dist_m"), F.col("X").alias("lon"), F.col("Y").alias("lat"),
+        F.lit(None).cast("string").alias("incident_type"),
+        F.lit(None).cast("int").alias("lane_blocked"))
