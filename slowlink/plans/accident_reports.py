@@ -159,6 +159,41 @@ FROM cands c LEFT JOIN busy b ON b.event_id = c.event_id AND b.link_id = c.link_
 WHERE coalesce(b.busy_bins, 0) < {DEFAULT.min_busy_bins}""")
 
 
+def coverage_report(a: Attribution) -> DataFrame:
+    """Per event day: candidates, and how many have no window ping, too few busy bins, or
+    enough. One row per event day, also for events without candidates (all counts 0)."""
+    busy = a.busy.select("event_id", "day_off", "link_id", "busy_bins")
+    enough = a.params.min_busy_bins
+    links = (a.days.select("event_id", "day_off")
+             .join(a.candidates.select("event_id", "link_id"), "event_id", "left")
+             .join(busy, ["event_id", "day_off", "link_id"], "left"))
+    b = F.col("busy_bins")
+    out = links.groupBy("event_id", "day_off").agg(
+        F.count("link_id").alias("n_candidates"),
+        F.count(F.when(F.col("link_id").isNotNull() & b.isNull(), 1)).alias("n_no_pings"),
+        F.count(F.when(b < enough, 1)).alias("n_thin"),
+        F.count(F.when(b >= enough, 1)).alias("n_sufficient"))
+    return out.withColumn("is_valid", F.col("n_sufficient") == F.col("n_candidates"))
+
+
+def candidate_coverage_report(spark: SparkSession, source_dir: str,
+                              params: Params = DEFAULT) -> DataFrame:
+    """Why an accident day is usable or not: its candidate links without any ping in the
+    window, with pings but too few busy bins, and with enough probe data."""
+    return coverage_report(accident_attribution(spark, source_dir, params))
+
+
+CANDIDATE_COVERAGE_REPORT_SQL = accident_sql(f"""
+SELECT d.event_id, d.day_off, count(c.link_id) AS n_candidates,
+       count(c.link_id) FILTER (WHERE b.busy_bins IS NULL) AS n_no_pings,
+       count(*) FILTER (WHERE b.busy_bins < {DEFAULT.min_busy_bins}) AS n_thin,
+       count(*) FILTER (WHERE b.busy_bins >= {DEFAULT.min_busy_bins}) AS n_sufficient,
+       count(*) FILTER (WHERE b.busy_bins >= {DEFAULT.min_busy_bins}) = count(c.link_id) AS is_valid
+FROM days d LEFT JOIN cands c USING (event_id)
+LEFT JOIN busy b ON b.event_id = d.event_id AND b.day_off = d.day_off AND b.link_id = c.link_id
+GROUP BY d.event_id, d.day_off""")
+
+
 def adjacent_bin_diff(spark: SparkSession, source_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Score drop of each link from a bin to the next bin present that day."""
     return accident_attribution(spark, source_dir, params).diffs
