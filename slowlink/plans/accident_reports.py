@@ -356,7 +356,8 @@ def candidate_day_pings(spark: SparkSession, source_dir: str,
     """All pings of the accident's local day on its candidate links: the candidate map data.
 
     The local day is an exact key (epoch days shifted to local time), so the join is an
-    equi-join on (link, local day) with no range condition.
+    equi-join on (link, local day) with no range condition. The span of all accident days,
+    measured in one small job, is a range filter that reaches the ping scan.
     """
     a = accident_attribution(spark, source_dir, params)
     day_no = F.floor((F.col("point_time") + params.utc_offset_s) / timefn.DAY_S)
@@ -369,6 +370,11 @@ def candidate_day_pings(spark: SparkSession, source_dir: str,
              .filter(F.col("link_num").cast("string") == F.col("link_id"))
              .join(a.events.select("event_id", F.unix_date("event_date").cast("long")
                                    .alias("day_no")), "event_id"))
+    first, last = cands.agg(F.min("day_no"), F.max("day_no")).first()
+    if first is not None:
+        pings = pings.filter(F.col("point_time").between(
+            first * timefn.DAY_S - params.utc_offset_s,
+            (last + 1) * timefn.DAY_S - params.utc_offset_s - 1))
     return (pings.join(cands, ["link_num", "day_no"])
             .select("event_id", "link_id", "trip_id", "point_time", "point_x", "point_y", "speed"))
 
