@@ -278,6 +278,36 @@ ATTRIBUTE_ACCIDENTS_SQL = accident_sql(
     "SELECT event_id, link_id, result_score, confidence, rank, is_valid FROM attributed")
 
 
+def attribute_accidents_basic(spark: SparkSession, source_dir: str,
+                              params: Params = DEFAULT) -> DataFrame:
+    """Ranked candidate links of every accident, scored by the basic ratio of the
+    accident-day drop to its distance from the weekly mean, (a - mean) / a."""
+    return accident_attribution(spark, source_dir, params).attributed_basic
+
+
+ATTRIBUTE_ACCIDENTS_BASIC_SQL = accident_sql(f"""
+, bres AS (
+  SELECT l.event_id, l.link_id,
+         max(CASE WHEN d.bin >= {DEFAULT.horizon_bin} THEN d.basic END) AS result_score
+  FROM (SELECT DISTINCT event_id, link_id FROM scores WHERE day_off = 0) l
+  LEFT JOIN delta d USING (event_id, link_id) GROUP BY ALL),
+bconf AS (
+  SELECT *, ex / sum(ex) OVER (PARTITION BY event_id) AS confidence FROM (
+    SELECT *, exp(((result_score - min(result_score) OVER (PARTITION BY event_id))
+                   / (max(result_score) OVER (PARTITION BY event_id)
+                      - min(result_score) OVER (PARTITION BY event_id)
+                      + {DEFAULT.softmax_epsilon}))
+                  / {DEFAULT.softmax_temperature}) AS ex
+    FROM bres)),
+branked AS (
+  SELECT event_id, link_id, result_score, confidence,
+         CAST(row_number() OVER (PARTITION BY event_id
+              ORDER BY result_score DESC NULLS LAST, link_id) AS INTEGER) AS rank
+  FROM bconf)
+SELECT r.event_id, r.link_id, r.result_score, r.confidence, r.rank, v.is_valid
+FROM branked r LEFT JOIN validity v ON v.event_id = r.event_id AND v.day_off = 0""")
+
+
 def score_matrix(scores: DataFrame) -> DataFrame:
     """Wide scores: one row per (event, day, link), one column per bin -3..9."""
     wide = (scores.groupBy("event_id", "day_off", "link_id")

@@ -124,14 +124,26 @@ class Attribution:
         """``event_id, link_id, result_score, confidence, rank``."""
         return ranking.with_rank(ranking.with_confidence(self.results, self.params))
 
-    @cached_property
-    def attributed(self) -> DataFrame:
-        """``event_id, link_id, result_score, confidence, rank, is_valid``."""
+    def with_validity(self, ranked: DataFrame) -> DataFrame:
+        """Ranked links with the event-day validity of their event."""
         valid0 = self.validity.filter(F.col("day_off") == 0).select("event_id", "is_valid")
-        return (self.ranked.join(valid0, "event_id", "left")
+        return (ranked.join(valid0, "event_id", "left")
                 .select("event_id", "link_id", "result_score", "confidence",
                         F.col("rank").cast("int").alias("rank"), "is_valid"))
 
+    @cached_property
+    def attributed(self) -> DataFrame:
+        """``event_id, link_id, result_score, confidence, rank, is_valid``."""
+        return self.with_validity(self.ranked)
+
+    @cached_property
+    def attributed_basic(self) -> DataFrame:
+        """As :attr:`attributed`, with each link scored by its largest basic ratio
+        (a - mean) / a from the event bin on instead of the z-score."""
+        results = deltas.result_scores(self.scores, self.delta, self.params, column="basic")
+        return self.with_validity(
+            ranking.with_rank(ranking.with_confidence(results, self.params)))
+
 
 def accident_attribution(spark: SparkSession, source_dir: str,
                          params: Params = DEFAULT) -> Attribution:
