@@ -74,3 +74,29 @@ def result_scores(scores: DataFrame, deltas: DataFrame, params: Params = DEFAULT
     best = (deltas.filter(F.col("bin") >= params.horizon_bin)
             .groupBy("event_id", "link_id").agg(F.max(column).alias("result_score")))
     return links.join(best, ["event_id", "link_id"], "left")
+
+
+def slowdown_durations(scores: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """``event_id, link_id, slow_bins, slow_minutes`` for every link with an event-day score.
+
+    A bin is slow when the event-day score is below the mean score of the same bin on the
+    comparison days. ``slow_bins`` counts the consecutive slow bins from the horizon bin on;
+    the run ends at the first bin that is not slow or has no score. The slow bins of a link
+    are at most the bins of its window, kept as a sorted array and scanned in order.
+    """
+    keys = ["event_id", "link_id", "bin"]
+    base = (scores.filter(F.col("day_off") >= 1).groupBy(*keys)
+            .agg(F.avg("score").alias("base")))
+    day0 = scores.filter((F.col("day_off") == 0) & (F.col("bin") >= params.horizon_bin))
+    flags = (day0.join(base, keys, "left")
+             .select("event_id", "link_id", "bin", (F.col("score") < F.col("base")).alias("slow")))
+    slow_sets = flags.groupBy("event_id", "link_id").agg(
+        F.array_sort(F.collect_list(F.when(F.col("slow"), F.col("bin")))).alias("slow_set"))
+    links = scores.filter(F.col("day_off") == 0).select("event_id", "link_id").distinct()
+    start = F.lit(params.horizon_bin)
+    run = F.aggregate(F.coalesce(F.col("slow_set"), F.array().cast("array<int>")), F.lit(0),
+                      lambda acc, b: F.when(b == acc + start, acc + 1).otherwise(acc))
+    minutes = params.bin_s // 60
+    return (links.join(slow_sets, ["event_id", "link_id"], "left")
+            .select("event_id", "link_id", run.cast("int").alias("slow_bins"),
+                    (run * minutes).cast("int").alias("slow_minutes")))

@@ -308,6 +308,33 @@ SELECT r.event_id, r.link_id, r.result_score, r.confidence, r.rank, v.is_valid
 FROM branked r LEFT JOIN validity v ON v.event_id = r.event_id AND v.day_off = 0""")
 
 
+def link_slowdown_duration(spark: SparkSession, source_dir: str,
+                           params: Params = DEFAULT) -> DataFrame:
+    """How long each candidate link stayed slower than on its comparison days after the
+    accident: consecutive 10-minute bins from the accident bin on."""
+    from slowlink.operators import deltas
+    return deltas.slowdown_durations(accident_attribution(spark, source_dir, params).scores,
+                                     params)
+
+
+LINK_SLOWDOWN_DURATION_SQL = accident_sql(f"""
+, base AS (
+  SELECT event_id, link_id, bin, avg(score) AS base FROM scores WHERE day_off >= 1 GROUP BY ALL),
+flags AS (
+  SELECT s.event_id, s.link_id, s.bin, s.score < b.base AS slow
+  FROM scores s LEFT JOIN base b USING (event_id, link_id, bin)
+  WHERE s.day_off = 0 AND s.bin >= {DEFAULT.horizon_bin}),
+links0 AS (SELECT DISTINCT event_id, link_id FROM scores WHERE day_off = 0),
+runs AS (
+  SELECT event_id, link_id,
+         count(*) FILTER (WHERE bin = {DEFAULT.horizon_bin} + rn - 1) AS run
+  FROM (SELECT *, row_number() OVER (PARTITION BY event_id, link_id ORDER BY bin) AS rn
+        FROM flags WHERE slow) GROUP BY ALL)
+SELECT l.event_id, l.link_id, CAST(coalesce(r.run, 0) AS INTEGER) AS slow_bins,
+       CAST(coalesce(r.run, 0) * {DEFAULT.bin_s // 60} AS INTEGER) AS slow_minutes
+FROM links0 l LEFT JOIN runs r USING (event_id, link_id)""")
+
+
 def score_matrix(scores: DataFrame) -> DataFrame:
     """Wide scores: one row per (event, day, link), one column per bin -3..9."""
     wide = (scores.groupBy("event_id", "day_off", "link_id")
