@@ -15,8 +15,9 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # no broadcast from size estimates (they are unreliable after filters and explodes);
-    # adaptive execution broadcasts a join side only after measuring it
+    # static broadcasts only for sides estimated under 10 MB (scans of small tables); larger
+    # sides are broadcast by adaptive execution only after their size is measured. The one
+    # join whose estimate is unreliable (the exploded window side) decides by a row count.
     "spark.sql.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
