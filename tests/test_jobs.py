@@ -115,3 +115,14 @@ def test_sample_file(spark, workdir):
     assert same_rows(got.collect(), want.collect())
     assert got.select("event_date").distinct().count() == got.count()
     assert got.filter(F.col("event_id").isNull()).count() == 0
+
+
+def test_command_line_sample_and_report(spark, workdir):
+    from slowlink.__main__ import main
+    src = data_dir(SMALL)
+    main(["sample", src, workdir])
+    assert glob.glob(f"{workdir}/sample/part-*")
+    out = os.path.join(workdir, "best")
+    main(["report", "best_link", src, out])
+    got = spark.read.parquet(out)
+    assert same_rows(got.collect(), rep.best_link(spark, src).collect())
