@@ -1,6 +1,6 @@
 """SQL text of the attribution chain, used to state what the reports return.
 
-Each report module builds its reference SQL as a top-level constant from these common table
+Each report module builds its SQL statement as a top-level constant from these common table
 expressions, over tables named ``road_links``, ``gps_pings``, ``accidents``, ``incidents`` and
 ``saved_scores``. The SQL is written for DuckDB and computes distances by brute force, so it is
 an independent check of the grid and bucket joins the Spark jobs use.
@@ -183,10 +183,10 @@ attributed AS (
 
 
 def accident_sql(select: str) -> str:
-    """Reference SQL over the accident events and the full chain."""
+    """SQL over the accident events and the full chain."""
     return f"WITH {ACCIDENT_EVENTS},{LINKS},{CHAIN}\n{select}"
 
 
 def labelled_sql(select: str) -> str:
-    """Reference SQL over the labelled incident events and the full chain."""
+    """SQL over the labelled incident events and the full chain."""
     return f"WITH {LABELLED_EVENTS},{LINKS},{CHAIN}\n{select}"

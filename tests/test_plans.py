@@ -10,7 +10,7 @@ import pytest
 from conftest import data_dir
 from slowlink.plans import accident_reports as rep
 from slowlink.plans.attribution import accident_attribution
-from test_reference_sql import CASES
+from test_sql_statements import CASES
 
 
 def plan_of(df) -> str:
