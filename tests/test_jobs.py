@@ -126,3 +126,14 @@ def test_command_line_sample_and_report(spark, workdir):
     main(["report", "best_link", src, out])
     got = spark.read.parquet(out)
     assert same_rows(got.collect(), rep.best_link(spark, src).collect())
+
+
+def test_attribution_ignores_older_day_partitions(spark, workdir):
+    src = data_dir(SMALL)
+    first = jobs.write_attribution(spark, src, workdir).collect()
+    # a made-up older partition that this run does not write
+    stale = (spark.read.parquet(f"{workdir}/scores").filter(F.col("day_off") == 1)
+             .withColumn("score", F.lit(0.0)).drop("day_off"))
+    stale.write.mode("overwrite").parquet(f"{workdir}/scores/day_off=7")
+    again = jobs.write_attribution(spark, src, workdir).collect()
+    assert same_rows(again, first)
