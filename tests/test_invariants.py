@@ -109,6 +109,9 @@ def test_metric_order(spark):
         assert m["recall_at_1"] <= m["mrr_at_5"] + 1e-12 <= m["recall_at_5"] + 2e-12
     per_day = lab.evaluate_by_day(spark, src).collect()
     assert sum(r["n_events"] for r in per_day) == m["n_events"]
+    per_kind = lab.evaluate_by_incident_type(spark, src).collect()
+    assert sum(r["n_events"] for r in per_kind) == m["n_events"]
+    assert sum(r["n_valid"] for r in per_kind) == m["n_valid"]
     assert m["n_events"] == lab.build_labelled_events(spark, src).count()
     incidents = read_table(spark, src, "incidents")
     assert m["n_events"] <= incidents.count()
