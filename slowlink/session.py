@@ -120,3 +120,15 @@ def materialize_clustered(df: DataFrame, keys: list[str] | tuple[str, ...],
     (df.repartition(n, *keys).write.bucketBy(n, *keys).option("path", path)
      .mode("errorifexists").saveAsTable(name))
     return spark.table(name)
+
+
+# text encodings Spark's CSV source accepts without the legacy Java charset setting
+STANDARD_CHARSETS = {"iso-8859-1", "us-ascii", "utf-16", "utf-16be", "utf-16le", "utf-32",
+                     "utf-8"}
+
+
+def allow_charset(spark: SparkSession, encoding: str) -> None:
+    """Let the CSV source read or write ``encoding``: Korean encodings (EUC-KR, cp949 as
+    ``x-windows-949``) need ``spark.sql.legacy.javaCharsets``, a run-time setting."""
+    if encoding.lower() not in STANDARD_CHARSETS:
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")

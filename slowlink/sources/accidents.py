@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from slowlink.functions import timefn
 from slowlink.params import DEFAULT, Params
+from slowlink.session import allow_charset
 from slowlink.sources.tables import ACCIDENTS_SCHEMA
 
 EVENT_COLUMNS = ["event_id", "event_date", "hour", "t0", "x", "y"]
@@ -52,8 +53,9 @@ def read_accident_csv(spark: SparkSession, path, encoding: str = "x-windows-949"
     """Read accident CSV files (header row) in the given text encoding.
 
     Korean exports are usually cp949 (``x-windows-949``) or EUC-KR; these need
-    ``spark.sql.legacy.javaCharsets=true``, which the job session sets.
+    ``spark.sql.legacy.javaCharsets=true``, which is set here when needed.
     """
+    allow_charset(spark, encoding)
     return (spark.read.schema(ACCIDENTS_SCHEMA).option("header", "true")
             .option("encoding", encoding).option("mode", "PERMISSIVE").csv(path))
 

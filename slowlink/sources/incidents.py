@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from slowlink.functions import geo, timefn
 from slowlink.params import DEFAULT, Params
+from slowlink.session import allow_charset
 
 
 def project_incidents(incidents: DataFrame) -> DataFrame:
@@ -58,6 +59,7 @@ def read_incident_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -
     The export has no record id, so ``incident_id`` is a hash of the record's file and
     fields: stable across reruns, and equal only for records that repeat exactly.
     """
+    allow_charset(spark, encoding)
     raw = (spark.read.schema(INCIDENT_CSV_SCHEMA).option("header", "true")
            .option("encoding", encoding).option("enforceSchema", "false").csv(path))
     fields = [F.col(f.name) for f in INCIDENT_CSV_SCHEMA.fields]

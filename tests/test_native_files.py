@@ -90,3 +90,20 @@ def test_incident_export_to_labelled_csv_and_back(spark, workdir):
     assert b["occrrnc_time_dc"] == "14시" and b["link_id"] == "1234567890"
     events = acc.accident_events(back.withColumn("acdnt_year", F.lit(2024))).collect()
     assert events[0]["t0"] == r["t0"]
+
+
+def test_korean_encodings_without_session_setting(spark, workdir):
+    spark.conf.set("spark.sql.legacy.javaCharsets", "false")
+    try:
+        df = spark.createDataFrame([("2024030400000001", "14시")], "acdnt_no string, h string")
+        out = os.path.join(workdir, "euc")
+        sinks.write_csv(df, out, "EUC-KR")
+        path = os.path.join(workdir, "acc_cp949.csv")
+        write_text(path, HEADER + "\n" + RECORDS[0] + "\n", "cp949")
+        spark.conf.set("spark.sql.legacy.javaCharsets", "false")
+        row = acc.read_accident_csv(spark, path, "x-windows-949").collect()[0]
+        assert row["dfk_dc"] == "월"
+    finally:
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    back = spark.read.option("header", "true").option("encoding", "EUC-KR").csv(out).collect()
+    assert back[0]["h"] == "14시"
