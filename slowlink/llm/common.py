@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slowlink.session import ensure_checkpoint_dir, shared_dir
 
@@ -47,3 +48,11 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
             end = max(row + 1, int(np.searchsorted(at, at[row] + limit, "right")) - 1)
             yield batch.slice(row, end - row)
             row = end
+
+
+def broadcast_small(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """Mark a table of few narrow columns for broadcast if it has at most ``rows`` rows.
+
+    A larger one is left to an ordinary join. ``df`` is counted, so it should be cheap or kept.
+    """
+    return F.broadcast(df) if df.count() <= rows else df

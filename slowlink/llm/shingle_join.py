@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slowlink.llm.common import blocks, keep, read_texts, text_bytes
+from slowlink.llm.common import blocks, broadcast_small, keep, read_texts, text_bytes
 from slowlink.llm.components import connected_components
 from slowlink.llm.shingles import mix, shingle_sets
 
@@ -40,8 +40,6 @@ FREQUENT_PER_RANGE = 16384
 FREQUENT = 8
 #: Sets of a family compared within one task.
 FAMILY_BLOCK = 1024
-#: Document ids broadcast to select texts, at most; beyond that the texts are joined.
-BROADCAST_IDS = 2_000_000
 U = np.uint64
 
 
@@ -243,9 +241,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                    .distinct().join(copies, "key").select("hub", "doc_id"))
 
     sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / FAMILY_BLOCK).alias("parts"))
-    wanted = members.select("doc_id").distinct()
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+    wanted = broadcast_small(members.select("doc_id").distinct())
     sets = (docs.join(wanted, "doc_id", "left_semi")
             .mapInArrow(_set_rows, "doc_id long, shingles binary"))
     part = F.pmod(F.xxhash64("doc_id"), "parts")
