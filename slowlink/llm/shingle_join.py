@@ -253,13 +253,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
              .applyInArrow(_family_links, "a long, b long"))
     groups = connected_components(links)
 
-    labels = (copies.join(groups, copies["doc_id"] == groups["node"])
-              .select("key", "component"))
-    return (summary.select("doc_id", "n_shingles", "key")
-            .join(copies.select("key", F.col("doc_id").alias("first")), "key", "left")
-            .join(labels, "key", "left")
+    labels = (copies.join(groups, copies["doc_id"] == groups["node"], "left")
+              .select("key", F.coalesce("component", "doc_id").alias("component_id")))
+    # one join on the set's hash, so that adaptive execution can split a large group of copies
+    return (summary.select("doc_id", "n_shingles", "key").join(labels, "key", "left")
             .select("doc_id", "n_shingles",
-                    F.coalesce("component", "first", "doc_id").alias("component_id")))
+                    F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def group_similar_documents(spark, source_dir: str) -> DataFrame:
