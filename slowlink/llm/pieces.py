@@ -20,6 +20,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,20 +33,22 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: Frequent words solved beforehand, at most, as far as counts by powers of two tell them apart.
 FREQUENT_WORDS = 400_000
 #: Encodings of space-separated strings a task remembers, at most.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 #: Score of a byte piece, below that of any path of ordinary pieces (models mark some with -1e9).
 BYTE_SCORE = -1e13
+UNREACHED = float("-inf")
 
 
 class Pieces(NamedTuple):
     """Pieces with id and score, the ids of the 256 byte pieces, and each id's text.
 
-    ``known`` also has every beginning of a piece that is none itself, with id -1.
+    ``known`` also has every beginning of a piece that is none itself, with an empty tuple.
     """
-    known: dict[str, tuple[int, float]]
+    known: dict[str, tuple]
     bytes: list[int]
     texts: list[str]
     longest: int
+    pairs: set[str]  # neighbouring characters inside pieces; between others no piece reaches over
 
 
 def load_pieces(model_file: str) -> Pieces:
@@ -67,8 +70,9 @@ def load_pieces(model_file: str) -> Pieces:
     longest = max(map(len, known), default=1)
     for piece in list(known):
         for end in range(1, len(piece)):
-            known.setdefault(piece[:end], (-1, 0.0))
-    return Pieces(known, byte_ids, texts, longest)
+            known.setdefault(piece[:end], ())
+    pairs = {piece[k:k + 2] for piece in known for k in range(len(piece) - 1)}
+    return Pieces(known, byte_ids, texts, longest, pairs)
 
 
 def split_words(text: str) -> list[str]:
@@ -78,22 +82,24 @@ def split_words(text: str) -> list[str]:
 
 def best_path(word: str, pieces: Pieces) -> list[int]:
     """Fold one lattice from left to right; of equal paths the one with the longer last piece."""
-    known, n = pieces.known, len(word)
-    scores: list[float | None] = [0.0] + [None] * n
+    find, n = pieces.known.get, len(word)
+    scores = [0.0] + [UNREACHED] * n
     last: list[tuple[int, int]] = [(0, -1)] * (n + 1)
     for start in range(n):
         before = scores[start]
-        if before is None:  # only byte pieces reach it
+        if before == UNREACHED:  # only byte pieces lead here
             before = scores[start] = scores[start - 1] + BYTE_SCORE * len(word[start - 1].encode())
             last[start] = start - 1, -1
         for end in range(start + 1, n + 1):
-            piece = known.get(word[start:end])
-            if piece is None:
+            piece = find(word[start:end])
+            if piece:
+                score = before + piece[1]
+                if score > scores[end]:
+                    scores[end] = score
+                    last[end] = start, piece[0]
+            elif piece is None:
                 break
-            at, score = piece
-            if at >= 0 and (scores[end] is None or before + score > scores[end]):
-                scores[end], last[end] = before + score, (start, at)
-    if scores[n] is None:
+    if scores[n] == UNREACHED:
         last[n] = n - 1, -1
     path, end = [], n
     while end:
@@ -108,7 +114,7 @@ def solve_lattices(words: DataFrame, pieces: Pieces) -> DataFrame:
     spark = words.sparkSession
     # as many rows as the model has pieces
     table = F.broadcast(spark.createDataFrame(
-        [(text, at, score) for text, (at, score) in pieces.known.items() if at >= 0],
+        [(text, *piece) for text, piece in pieces.known.items() if piece],
         "piece string, id int, score double"))
     ends = F.sequence(F.lit(1), F.length("word"))
     starts = F.sequence(F.greatest(F.col("end") - pieces.longest, F.lit(0)), F.col("end") - 1)
@@ -179,7 +185,7 @@ def frequent_words(docs: DataFrame, limit: int = FREQUENT_WORDS) -> DataFrame:
 
 def decode(ids: list[int], pieces: Pieces) -> str:
     """The text of an encoding, without the space that was put in front."""
-    text = "".join([pieces.texts[at] for at in ids])[1:]
+    text = "".join(map(pieces.texts.__getitem__, ids))[1:]
     try:
         text.encode()
         return text
@@ -187,29 +193,40 @@ def decode(ids: list[int], pieces: Pieces) -> str:
         return text.encode("utf-8", "surrogateescape").decode("utf-8", "replace")
 
 
+def pack(ids: list[int]) -> str:
+    """Ids as the code points of a string: small, and quick to join."""
+    return "".join(map(chr, ids))
+
+
 class Encoder:
     """Encodes whole texts, remembering what it has met between two spaces."""
 
-    def __init__(self, pieces: Pieces, solved: dict[str, list[int]]) -> None:
+    def __init__(self, pieces: Pieces, solved: dict[str, str]) -> None:
         self.pieces, self.solved = pieces, solved
-        self.met: dict[str, list[int]] = {}
+        self.met: dict[str, str] = {}
 
-    def _words(self, text: str) -> list[int]:
-        return [at for word in split_words(text)
-                for at in self.solved.get(word) or best_path(word, self.pieces)]
+    def _word(self, word: str) -> str:
+        found = self.solved.get(word)
+        if found:
+            return found
+        if len(word) > 1 and word[-2:] not in self.pieces.pairs:  # often a comma or full stop
+            return self._word(word[:-1]) + self._word(word[-1])
+        return pack(best_path(word, self.pieces))
 
-    def __call__(self, text: str) -> list[int]:
+    def __call__(self, text: str) -> np.ndarray:
         if not text or text[0] == " " or "  " in text or SPACE in text:
-            return self._words(text)
-        met, ids = self.met, []
-        for part in text.split(" "):
-            found = met.get(part)
-            if found is None:
-                if len(met) >= REMEMBERED:
-                    met.clear()
-                found = met[part] = self._words(part) if part else best_path(SPACE, self.pieces)
-            ids += found
-        return ids
+            packed = "".join(map(self._word, split_words(text)))
+        else:
+            met, parts = self.met, text.split(" ")
+            new = set(parts).difference(met)
+            if len(met) + len(new) > REMEMBERED:
+                met.clear()
+                new = set(parts)
+            for part in new:
+                met[part] = ("".join(map(self._word, split_words(part))) if "\n" in part
+                             else self._word(SPACE + part))
+            packed = "".join(map(met.__getitem__, parts))
+        return np.frombuffer(packed.encode("utf-32-le", "surrogatepass"), "<i4")
 
 
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
@@ -221,19 +238,20 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     pieces = load_pieces(model_file)
     rows = solve_lattices(frequent_words(docs), pieces).collect()  # at most FREQUENT_WORDS
     shared = docs.sparkSession.sparkContext.broadcast(
-        (pieces, {row["word"]: row["ids"] for row in rows}))
+        Encoder(pieces, {row["word"]: pack(row["ids"]) for row in rows}))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, solved = shared.value
-        encode = Encoder(pieces, solved)
+        encode = shared.value  # stays with the worker process, and so does what it remembers
         for block in blocks(batches):
-            encoded, restored = [], []
+            encoded, restored = [np.zeros(0, np.int32)], []
             for text in block.column("text").to_pylist():
                 ids = encode(text or "")
                 encoded.append(ids)
-                restored.append(decode(ids, pieces) == (text or ""))
-            for name, values in (("pieces", pa.array(encoded, pa.list_(pa.int32()))),
-                                 ("n_pieces", pa.array([len(e) for e in encoded], pa.int64())),
+                restored.append(decode(ids.tolist(), pieces) == (text or ""))
+            ends = np.cumsum([len(ids) for ids in encoded]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(encoded)))
+            for name, values in (("pieces", lists),
+                                 ("n_pieces", pa.array(np.diff(ends).astype(np.int64))),
                                  ("restored", pa.array(restored, pa.bool_()))):
                 block = block.append_column(name, values)
             yield block
