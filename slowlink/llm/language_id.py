@@ -33,7 +33,8 @@ LEVEL = 7
 def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     """Per language, sample texts joined, from documents with lang and text."""
     found: dict[str, list[bytes]] = defaultdict(list)
-    for row in labelled_sample(docs, "lang", SAMPLE_DOCS):
+    for row in labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")),
+                               SAMPLE_DOCS):
         found[row["label"]].append(row["text"][:SAMPLE_BYTES].lower().encode()[:SAMPLE_BYTES])
     return {lang: b"\n".join(texts)[:DICTIONARY_BYTES] for lang, texts in sorted(found.items())
             if any(texts)}

@@ -134,12 +134,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> Weights:
     Both labels are sampled up to SAMPLE_DOCS; their true shares are put back into the offset, so
     that the scores stay probabilities.
     """
-    known = docs.select("doc_id", "text").join(
-        labels.select("doc_id", F.col("quality").cast("int").alias("quality"))
-        .where("quality in (0, 1)"), "doc_id")
-    counts = {row["quality"]: row["count"] for row in known.groupBy("quality").count().collect()}
+    known = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where(
+        "label in (0, 1)")
+    counts = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     samples = [(row["text"].encode()[:SAMPLE_BYTES], row["label"])
-               for row in labelled_sample(known, "quality", SAMPLE_DOCS)]
+               for row in labelled_sample(docs, known, SAMPLE_DOCS)]
     weights = train(samples)
     if len(counts) == 2:
         good = max(1, sum(label for _, label in samples))

@@ -11,13 +11,16 @@ def remainder(parts: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts))
 
 
-def labelled_sample(docs: DataFrame, label: str, per_label: int) -> list:
-    """About ``per_label`` rows (label, text) of every label, or all there are, in a fixed order.
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> list:
+    """About ``per_label`` rows (doc_id, label, text) of every label, or all there are, by id.
 
-    The share taken of each label follows its count, so the sample stays as small for any input.
+    ``labels`` has doc_id and label. The share taken of each label follows its count, so the
+    sample stays as small for any input; only the chosen ids meet the texts.
     """
-    docs = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull())
-    shares = docs.groupBy(label).agg((F.lit(per_label) / F.count("*")).alias("share"))
+    labels = labels.where("label is not null")
+    shares = labels.groupBy("label").agg((F.lit(per_label) / F.count("*")).alias("share"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
-    return (docs.join(F.broadcast(shares), label).where(chance < F.col("share"))
-            .select("doc_id", F.col(label).alias("label"), "text").orderBy("doc_id").collect())
+    chosen = (labels.join(F.broadcast(shares), "label").where(chance < F.col("share"))
+              .select("doc_id", "label"))
+    return (docs.where("text is not null").select("doc_id", "text")
+            .join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect())
