@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from slowlink.functions import geo, timefn
 from slowlink.params import DEFAULT, Params
 from slowlink.session import allow_charset
+from slowlink.sources.tables import columns_by_header
 
 
 def project_incidents(incidents: DataFrame) -> DataFrame:
@@ -60,11 +61,12 @@ def read_incident_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -
     fields: stable across reruns, and equal only for records that repeat exactly.
     """
     allow_charset(spark, encoding)
-    raw = (spark.read.schema(INCIDENT_CSV_SCHEMA).option("header", "true")
-           .option("encoding", encoding).option("enforceSchema", "false").csv(path))
+    raw = spark.read.option("header", "true").option("encoding", encoding).csv(path)
+    raw = raw.select(*columns_by_header(raw, INCIDENT_CSV_SCHEMA),
+                     F.col("_metadata.file_name").alias("_file"))
     fields = [F.col(f.name) for f in INCIDENT_CSV_SCHEMA.fields]
     return raw.select(
-        F.xxhash64(F.col("_metadata.file_name"), *fields).alias("incident_id"),
+        F.xxhash64(F.col("_file"), *fields).alias("incident_id"),
         F.col("돌발일시").alias("occur_ts"), F.col("링크아이디").alias("link_id"),
         F.col("거리").alias("dist_m"), F.col("X").alias("lon"), F.col("Y").alias("lat"),
         F.lit(None).cast("string").alias("incident_type"),

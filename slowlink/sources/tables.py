@@ -5,7 +5,8 @@ Every reader declares its schema, so no job depends on schema inference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROAD_LINKS_SCHEMA = T.StructType([
@@ -85,3 +86,11 @@ def table_path(source_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one source table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+
+
+def columns_by_header(rows: DataFrame, schema: T.StructType) -> list[Column]:
+    """The columns of ``schema`` from text columns named by a header row; absent ones are null."""
+    have = {name.strip().lstrip("\ufeff"): name for name in rows.columns}
+    return [(F.expr(f"try_cast(`{have[f.name]}` AS {f.dataType.simpleString()})")
+             if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema.fields]

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pandas as pd
 
-from conftest import data_dir, duck
+from table_helpers import data_dir, duck
 from slowlink.plans import accident_reports as rep
 from slowlink.plans import labelled_reports as lab
 from slowlink.plans import network_reports as net

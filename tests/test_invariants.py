@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir, same_rows
+from table_helpers import data_dir, same_rows
 from slowlink.params import Params
 from slowlink.plans import accident_reports as rep
 from slowlink.plans import labelled_reports as lab

@@ -4,14 +4,16 @@ import glob
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from conftest import data_dir, same_rows
+from table_helpers import data_dir, same_rows
 from slowlink.plans import accident_records as ar
 from slowlink.plans import accident_reports as rep
 from slowlink.plans import jobs
 from slowlink.plans import labelled_reports as lab
 from slowlink.plans import network_reports as net
 from slowlink.sources import accidents as acc
+from slowlink.sources import sinks
 from slowlink.sources.tables import read_table
 
 SMALL = "sf0.001"
@@ -133,7 +135,25 @@ def test_attribution_ignores_older_day_partitions(spark, workdir):
     first = jobs.write_attribution(spark, src, workdir).collect()
     # a made-up older partition that this run does not write
     stale = (spark.read.parquet(f"{workdir}/scores").filter(F.col("day_off") == 1)
-             .withColumn("score", F.lit(0.0)).drop("day_off"))
-    stale.write.mode("overwrite").parquet(f"{workdir}/scores/day_off=7")
+             .withColumn("score", F.lit(0.0)).withColumn("day_off", F.lit(7)))
+    sinks.write_partitioned(stale, f"{workdir}/scores", ["day_off", sinks.BUCKET_COL])
     again = jobs.write_attribution(spark, src, workdir).collect()
     assert same_rows(again, first)
+
+
+def test_upsert_replaces_what_was_processed(spark, workdir):
+    path = os.path.join(workdir, "keyed")
+
+    def put(rows, done):
+        sinks.upsert_by_key(spark.createDataFrame(rows, "k string, part int, v int"), path, ["k"],
+                            buckets=2, within=["part"],
+                            processed=spark.createDataFrame([(k,) for k in done], "k string"))
+
+    put([], "a")
+    assert sinks.read_upserted(spark, path, T.StructType([T.StructField("k", T.StringType())])
+                               ).count() == 0
+    put([("a", 0, 1), ("a", 1, 2), ("b", 0, 3)], "ab")
+    put([("a", 1, 5)], "ac")
+    put([], "b")
+    assert sorted(map(tuple, sinks.read_upserted(spark, path).select("k", "part", "v").collect())
+                  ) == [("a", 1, 5)]

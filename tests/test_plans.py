@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from table_helpers import data_dir
 from slowlink.plans import accident_reports as rep
 from slowlink.plans.attribution import accident_attribution
 from test_sql_statements import CASES
