@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -198,6 +199,15 @@ def pack(ids: list[int]) -> str:
     return "".join(map(chr, ids))
 
 
+def _packed(lists: pa.ChunkedArray) -> list[str]:
+    """Every list of ids of a column, packed."""
+    out: list[str] = []
+    for chunk in lists.chunks:
+        ids, ends = pack(chunk.flatten().to_pylist()), np.cumsum(pc.list_value_length(chunk))
+        out += [ids[a:b] for a, b in zip(np.r_[0, ends[:-1]], ends, strict=True)]
+    return out
+
+
 class Encoder:
     """Encodes whole texts, remembering what it has met between two spaces."""
 
@@ -236,9 +246,10 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     space mark U+2581 itself. A null or empty text has no pieces. Other columns are kept.
     """
     pieces = load_pieces(model_file)
-    rows = solve_lattices(frequent_words(docs), pieces).collect()  # at most FREQUENT_WORDS
-    shared = docs.sparkSession.sparkContext.broadcast(
-        Encoder(pieces, {row["word"]: pack(row["ids"]) for row in rows}))
+    solved = solve_lattices(frequent_words(docs), pieces).toArrow()  # at most FREQUENT_WORDS
+    encoder = Encoder(pieces, dict(zip(solved["word"].to_pylist(), _packed(solved["ids"]),
+                                       strict=True)))
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = shared.value  # stays with the worker process, and so does what it remembers
