@@ -203,8 +203,9 @@ def _packed(lists: pa.ChunkedArray) -> list[str]:
     """Every list of ids of a column, packed."""
     out: list[str] = []
     for chunk in lists.chunks:
-        ids, ends = pack(chunk.flatten().to_pylist()), np.cumsum(pc.list_value_length(chunk))
-        out += [ids[a:b] for a, b in zip(np.r_[0, ends[:-1]], ends, strict=True)]
+        ids, sizes = pack(chunk.flatten().to_pylist()), pc.list_value_length(chunk).to_numpy()
+        ends = np.cumsum(sizes)
+        out += [ids[a:b] for a, b in zip(ends - sizes, ends, strict=True)]
     return out
 
 
