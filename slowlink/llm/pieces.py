@@ -34,7 +34,7 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: Frequent words solved beforehand, at most, as far as counts by powers of two tell them apart.
 FREQUENT_WORDS = 400_000
 #: Encodings of space-separated strings a task remembers, at most.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: Score of a byte piece, below that of any path of ordinary pieces (models mark some with -1e9).
 BYTE_SCORE = -1e13
 UNREACHED = float("-inf")
@@ -216,6 +216,18 @@ class Encoder:
         self.pieces, self.solved = pieces, solved
         self.met: dict[str, str] = {}
 
+    def __getstate__(self) -> tuple:
+        """A few long strings, which take far less memory to load than one object per word."""
+        solved = {word: ids for word, ids in self.solved.items() if word != "\n"}
+        sizes = np.array(list(map(len, solved.values())), np.int32)
+        return self.pieces, "\n".join(solved), "".join(solved.values()), sizes
+
+    def __setstate__(self, state: tuple) -> None:
+        self.pieces, words, ids, sizes = state
+        ends = np.cumsum(sizes)
+        each = (ids[a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True))
+        self.solved, self.met = dict(zip(words.split("\n"), each, strict=False)), {}
+
     def _word(self, word: str) -> str:
         found = self.solved.get(word)
         if found:
@@ -254,7 +266,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = shared.value  # stays with the worker process, and so does what it remembers
-        for block in blocks(batches):
+        for block in blocks(batches, limit=1 << 20):
             encoded, restored = [np.zeros(0, np.int32)], []
             for text in block.column("text").to_pylist():
                 ids = encode(text or "")
