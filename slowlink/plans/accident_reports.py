@@ -278,6 +278,37 @@ ATTRIBUTE_ACCIDENTS_SQL = accident_sql(
     "SELECT event_id, link_id, result_score, confidence, rank, is_valid FROM attributed")
 
 
+def link_accident_burden(spark: SparkSession, source_dir: str,
+                         params: Params = DEFAULT) -> DataFrame:
+    """Accidents and casualties per road link, each accident shared among its links by
+    confidence: which links need safety work most. Links of no accident are left out."""
+    people = {"deaths": "dprs_cnt", "serious": "sep_cnt", "slight": "slp_cnt"}
+    casualties = acc.distinct_records(read_table(spark, source_dir, "accidents")).select(
+        F.col("acdnt_no").alias("event_id"),
+        *[F.coalesce(column, F.lit(0)).alias(name) for name, column in people.items()])
+    shares = accident_attribution(spark, source_dir, params).ranked.where("confidence is not null")
+    burden = (shares.join(casualties, "event_id").groupBy("link_id")
+              .agg(F.sum("confidence").alias("accidents"),
+                   *[F.sum(F.col("confidence") * F.col(name)).alias(name) for name in people]))
+    roads = (read_table(spark, source_dir, "road_links").dropDuplicates(["link_id"])
+             .select("link_id", "road_rank", "length_m"))
+    return burden.join(roads, "link_id", "left").select(
+        "link_id", "road_rank", "accidents", *people,
+        F.try_divide("accidents", F.col("length_m") / 1000).alias("per_km"))
+
+
+LINK_ACCIDENT_BURDEN_SQL = accident_sql("""
+SELECT r.link_id, any_value(l.road_rank) AS road_rank, sum(confidence) AS accidents,
+       sum(confidence * coalesce(dprs_cnt, 0)) AS deaths,
+       sum(confidence * coalesce(sep_cnt, 0)) AS serious,
+       sum(confidence * coalesce(slp_cnt, 0)) AS slight,
+       sum(confidence) / nullif(any_value(l.length_m) / 1000, 0) AS per_km
+FROM ranked r JOIN acc a ON a.acdnt_no = r.event_id
+LEFT JOIN (SELECT link_id, any_value(road_rank) AS road_rank, any_value(length_m) AS length_m
+           FROM road_links GROUP BY 1) l ON l.link_id = r.link_id
+WHERE confidence IS NOT NULL GROUP BY 1""")
+
+
 def attribute_accidents_basic(spark: SparkSession, source_dir: str,
                               params: Params = DEFAULT) -> DataFrame:
     """Ranked candidate links of every accident, scored by the basic ratio of the

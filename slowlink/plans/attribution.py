@@ -157,10 +157,11 @@ class Attribution:
             ranking.with_rank(ranking.with_confidence(results, self.params)))
 
 
-def accident_attribution(spark: SparkSession, source_dir: str,
-                         params: Params = DEFAULT) -> Attribution:
-    """The chain over the accidents, road links and pings of a source folder."""
-    events = acc.accident_events(read_table(spark, source_dir, "accidents"), params)
+def accident_attribution(spark: SparkSession, source_dir: str, params: Params = DEFAULT,
+                         events: DataFrame | None = None) -> Attribution:
+    """The chain over the accidents (or only ``events``), road links and pings of a folder."""
+    if events is None:
+        events = acc.accident_events(read_table(spark, source_dir, "accidents"), params)
     links = lk.link_geometry(read_table(spark, source_dir, "road_links"))
     pings = pg.matched_pings(read_table(spark, source_dir, "gps_pings"), params)
     return Attribution(events, links, pings, params)

@@ -86,8 +86,10 @@ def link_distances(points: str, radius: float, keys: str = "event_id") -> str:
             f"GROUP BY ALL HAVING min({d}) <= {radius}")
 
 
-CHAIN = f"""
-cands AS ({link_distances('events', P.radius_m)}),
+def chain(radius: float = P.radius_m) -> str:
+    """The chain's common table expressions over ``events``, with links within ``radius``."""
+    return f"""
+cands AS ({link_distances('events', radius)}),
 days AS (
   SELECT event_id, 0 AS day_off, event_date AS date, t0 AS t0d FROM events
   UNION ALL
@@ -184,9 +186,9 @@ attributed AS (
 
 def accident_sql(select: str) -> str:
     """SQL over the accident events and the full chain."""
-    return f"WITH {ACCIDENT_EVENTS},{LINKS},{CHAIN}\n{select}"
+    return f"WITH {ACCIDENT_EVENTS},{LINKS},{chain()}\n{select}"
 
 
-def labelled_sql(select: str) -> str:
+def labelled_sql(select: str, radius: float = P.radius_m) -> str:
     """SQL over the labelled incident events and the full chain."""
-    return f"WITH {LABELLED_EVENTS},{LINKS},{CHAIN}\n{select}"
+    return f"WITH {LABELLED_EVENTS},{LINKS},{chain(radius)}\n{select}"

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from slowlink.functions import geo, timefn
 from slowlink.params import DEFAULT, Params
-from slowlink.session import allow_charset
+from slowlink.session import allow_charset, materialize
 from slowlink.sources.tables import columns_by_header
 
 
@@ -18,6 +18,13 @@ def project_incidents(incidents: DataFrame) -> DataFrame:
         "incident_id", "x", "y")
 
 
+def incident_hours(incidents: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """``t0, x, y`` of every incident; t0 is the start of its hour."""
+    t0 = timefn.local_epoch(timefn.parse_local_date(F.substring("occur_ts", 1, 10)),
+                            F.substring("occur_ts", 12, 2).try_cast("int"), params.utc_offset_s)
+    return geo.with_projection(incidents).select(t0.alias("t0"), "x", "y")
+
+
 def labelled_events(incidents: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Incidents recorded close to their link, as accident-style events with an answer link.
 
@@ -43,6 +50,34 @@ def as_accident_records(labelled: DataFrame) -> DataFrame:
         F.col("answer_link").alias("link_id"))
 
 
+LABELLED_CSV_SCHEMA = T.StructType([
+    T.StructField("acdnt_dd_dc", T.StringType()),
+    T.StructField("occrrnc_time_dc", T.StringType()),
+    T.StructField("x_crdnt_crdnt", T.DoubleType()),
+    T.StructField("y_crdnt_crdnt", T.DoubleType()),
+    T.StructField("link_id", T.StringType()),
+])
+
+
+def read_labelled_csv(spark: SparkSession, path: str, encoding: str = "EUC-KR",
+                      params: Params = DEFAULT) -> DataFrame:
+    """Labelled events from CSV files in the accident-record layout with the answer in link_id.
+
+    Columns go by the header row. The files need no record number: every record is an event of
+    its own, even if it equals another, so the numbers given here are kept for the whole job.
+    """
+    allow_charset(spark, encoding)
+    rows = spark.read.option("header", "true").option("encoding", encoding).csv(path)
+    rows = rows.select(*columns_by_header(rows, LABELLED_CSV_SCHEMA))
+    date, hour = (timefn.parse_local_date(F.col("acdnt_dd_dc")),
+                  timefn.hour_from_label(F.col("occrrnc_time_dc")))
+    return materialize(rows.select(
+        F.monotonically_increasing_id().alias("event_id"), date.alias("event_date"),
+        hour.alias("hour"), timefn.local_epoch(date, hour, params.utc_offset_s).alias("t0"),
+        F.col("x_crdnt_crdnt").alias("x"), F.col("y_crdnt_crdnt").alias("y"),
+        F.trim("link_id").alias("answer_link")))
+
+
 # the traffic-centre export: UTF-8 CSV with a header row in Korean
 # 돌발일시 = occurrence time, 링크아이디 = link id, 거리 = distance to the link (m), X = lon, Y = lat
 INCIDENT_CSV_SCHEMA = T.StructType([

@@ -92,6 +92,17 @@ def test_incident_export_to_labelled_csv_and_back(spark, workdir):
     assert events[0]["t0"] == r["t0"]
 
 
+def test_labelled_files_keep_equal_records_apart(spark, workdir):
+    path = os.path.join(workdir, "labelled_20240304.csv")
+    record = "958000.5, 09시,1234567890,2024-03-04,1950000.25,a further column\n"
+    write_text(path, "x_crdnt_crdnt,occrrnc_time_dc,link_id,acdnt_dd_dc,y_crdnt_crdnt,비고\n"
+               + record * 2 + ",,,,,\n", "euc-kr")
+    rows = inc.read_labelled_csv(spark, path).collect()
+    assert len({r["event_id"] for r in rows}) == 3
+    assert [(r["hour"], r["t0"], r["x"], r["y"], r["answer_link"]) for r in rows] == \
+        [(9, 1709510400, 958000.5, 1950000.25, "1234567890")] * 2 + [(None,) * 5]
+
+
 def test_korean_encodings_without_session_setting(spark, workdir):
     spark.conf.set("spark.sql.legacy.javaCharsets", "false")
     try:
