@@ -149,7 +149,9 @@ def missing_links(a: Attribution) -> DataFrame:
 def missing_sufficient_links(spark: SparkSession, source_dir: str,
                              params: Params = DEFAULT) -> DataFrame:
     """Candidate links of each accident that lack enough probe data on the accident day."""
-    return missing_links(accident_attribution(spark, source_dir, params))
+    a = accident_attribution(spark, source_dir, params)
+    a.days = a.days.where("day_off = 0")  # no window of the other days is computed
+    return missing_links(a)
 
 
 MISSING_SUFFICIENT_LINKS_SQL = accident_sql(f"""

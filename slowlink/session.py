@@ -119,7 +119,10 @@ def materialize_clustered(df: DataFrame, keys: list[str] | tuple[str, ...],
     path = shared_dir(spark, "tables", name)
     (df.repartition(n, *keys).write.bucketBy(n, *keys).option("path", path)
      .mode("errorifexists").saveAsTable(name))
-    return spark.table(name)
+    table = spark.table(name)
+    # the catalog entry has served once the table is resolved; its files stay in the shared folder
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
 
 # text encodings Spark's CSV source accepts without the legacy Java charset setting
