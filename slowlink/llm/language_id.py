@@ -24,6 +24,9 @@ UNKNOWN = "und"
 #: Sampled documents per language, bytes taken of each, and bytes of a dictionary, at most.
 SAMPLE_DOCS, SAMPLE_BYTES, DICTIONARY_BYTES = 400, 1000, 100_000
 PIECE_BYTES = 4096
+#: Put after every piece. Alone, a very short text is stored as it is, equally large for every
+#: dictionary, since compressing it gains too little; with an easy run behind it, it is compressed.
+PADDING = bytes(64)
 #: How much larger the second best result must be, as a share of the best, to accept a text.
 MARGIN = 0.002
 #: Compression level. Lower ones look for long matches only and tell languages apart less well.
@@ -42,7 +45,7 @@ def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
 
 def compressed_sizes(text: str, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
     data = text.lower().encode()
-    pieces = [data[k:k + PIECE_BYTES] for k in range(0, len(data), PIECE_BYTES)]
+    pieces = [data[k:k + PIECE_BYTES] + PADDING for k in range(0, len(data), PIECE_BYTES)]
     return np.array([sum(len(c.compress(p)) for p in pieces) for c in compressors], float)
 
 

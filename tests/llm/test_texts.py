@@ -8,6 +8,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from slowlink.llm import (language_id, perspectives, personal_data, pieces, quality, token_counts,
                           warc_audit)
@@ -87,6 +88,18 @@ def test_languages_of_held_out_documents(spark):
     assert {r["lang_pred"] for r in none.collect()} == {"und"}
 
 
+def test_languages_of_single_sentences(spark):
+    docs = spark.read.parquet(f"{folder()}/documents.parquet").where("lang is not null")
+    learned = language_id.learn_dictionaries(docs.where(remainder(4) != 2))
+    sentence = F.regexp_extract("text", r"\. (\p{L}[^.\n]+\.)", 1)
+    sentences = (docs.where(remainder(4) == 2).withColumn("text", sentence)
+                 .where("length(text) between 10 and 100"))
+    got = language_id.identify_languages(sentences, learned).collect()
+    assert len(got) > 100
+    assert sum(r["accepted"] for r in got) > 0.9 * len(got)
+    assert sum(r["lang_pred"] == r["lang"] for r in got) > 0.9 * len(got)
+
+
 def test_quality_of_held_out_documents(spark):
     labels = spark.read.parquet(f"{folder('sf0.1')}/labels.parquet")
     got = quality.score_document_quality(spark, folder("sf0.1")).join(labels, "doc_id")
