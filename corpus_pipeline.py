@@ -27,9 +27,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
-    others = similar_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(broadcast_small(keep(others)), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Documents without an id come after all others, ordered by a hash of their text. Of several rows
+    with the same id and text one is kept.
+    """
+    late = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    rows = docs.withColumn("_id", F.coalesce("doc_id", late))
+    others = (similar_groups(rows.select(F.col("_id").alias("doc_id"), "text"))
+              .where("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct())
+    rows = rows.join(broadcast_small(keep(others)), "_id", "left_anti")
+    # only texts of repeated rows are dealt out to find the equal ones
+    repeated = broadcast_small(keep(rows.groupBy("_id").count().where("count > 1").select("_id")))
+    return (rows.join(repeated, "_id", "left_anti")
+            .union(rows.join(repeated, "_id", "left_semi").dropDuplicates(["_id", "text"]))
+            .select(*docs.columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

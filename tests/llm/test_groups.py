@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from slowlink.llm import decontaminate, shingle_join, simhash
 from slowlink.llm.components import connected_components
 from slowlink.llm.shingles import shingle_sets
@@ -56,6 +57,23 @@ def test_groups_equal_brute_force(spark, monkeypatch, block):
     assert shingle_join.similar_groups(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    rng = random.Random(4)
+    base = [[f"w{rng.randrange(10**6)}" for _ in range(60)] for _ in range(4)]
+    near = [" ".join(edited(words, rng, 1)) for words in base]
+    base = [" ".join(words) for words in base]
+    rows = [(3, base[0]), (3, base[0]), (5, near[0]), (None, near[0]), (None, base[1]),
+            (None, base[1]), (None, near[1]), (8, base[2]), (8, base[2]), (9, base[3]), (10, "")]
+    docs = spark.createDataFrame([(*r, "c", 1) for r in rows], DOCS)
+    got = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert got.columns == docs.columns
+    kept = [(r["doc_id"], r["text"]) for r in got.collect()]
+    without = [text for doc_id, text in kept if doc_id is None]
+    assert len(without) == 1 and without[0] in (base[1], near[1])
+    assert sorted(r for r in kept if r[0] is not None) == [
+        (3, base[0]), (8, base[2]), (9, base[3]), (10, "")]
+
+
 def test_links_of_a_family_connect_what_all_links_connect():
     rng = random.Random(5)
     base = [f"w{k}" for k in range(80)]
