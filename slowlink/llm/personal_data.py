@@ -114,6 +114,13 @@ def _overlaps(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
+def _join_by_document(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Left join on doc_id and text_hash, in which a missing doc_id equals another."""
+    found = found.withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"})
+    same = [F.col("doc_id").eqNullSafe(F.col("_doc_id")), F.col("text_hash") == F.col("_text_hash")]
+    return docs.join(found, same, "left").drop("_doc_id", "_text_hash")
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """All spans of every text (doc_id, text): doc_id, text_hash, base and learned.
 
@@ -137,7 +144,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                                       F.col("s.context") == F.col("context"))
                .groupBy("doc_id", "text_hash")
                .agg(F.sort_array(F.collect_list("s")).alias("learned")))
-    return (found.drop("other").join(learned, ["doc_id", "text_hash"], "left")
+    return (_join_by_document(found.drop("other"), learned)
             .withColumn("learned", F.coalesce("learned", F.array().cast(SPAN))))
 
 
@@ -170,8 +177,9 @@ def redact(docs: DataFrame) -> DataFrame:
     clean = F.aggregate(
         "_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace,
         lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
-    joined = (docs.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-              .join(broadcast_small(keep(spans), 200_000), ["doc_id", "text_hash"], "left"))
+    joined = _join_by_document(
+        docs.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit("")))),
+        broadcast_small(keep(spans), 200_000))
     return joined.withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(clean)
                              ).select(*docs.columns)
 

@@ -143,6 +143,15 @@ def test_personal_data_equals_plain_search(spark, workdir):
     assert clean[0] is None and clean[len(ODD) + 1] == "x@[email]" and len(clean) == len(texts)
 
 
+def test_documents_without_id_lose_their_personal_data(spark):
+    texts = [f"please contact us at user{k}@mail.example.com today" for k in range(9)]
+    texts += ["please contact us at zx81723 today"]
+    docs = spark.createDataFrame([(None, t, "en", "s") for t in texts], DOCS)
+    clean = [r["text"] for r in personal_data.redact(docs).collect()]
+    assert sorted(clean) == (["please contact us at [email] today"] * 9
+                             + ["please contact us at [id] today"])
+
+
 def test_contexts_reveal_further_identifiers(spark):
     """Account numbers stand where e-mail addresses do; part numbers elsewhere."""
     texts = [f"please contact us at user{k}@mail.example.com today" for k in range(9)]
