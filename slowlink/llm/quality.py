@@ -21,8 +21,10 @@ from slowlink.llm.sampling import labelled_sample, remainder
 #: Bytes of a chunk, distance between chunks, bytes a filter sees, distance between its positions.
 CHUNK, HOP, WIDTH, STRIDE = 512, 448, 8, 2
 VECTOR, FILTERS = 6, 32
-#: Training documents of each label, at most about; longest text among them; passes over them.
-SAMPLE_DOCS, SAMPLE_BYTES, EPOCHS, BATCH, RATE = 1500, 16_384, 8, 16, 0.004
+#: Training documents of each label, at most about; passes over them.
+SAMPLE_DOCS, EPOCHS, BATCH, RATE = 1500, 8, 16, 0.004
+#: Chunks whose responses are held at once.
+CHUNKS_AT_ONCE = 64
 ACCEPT = 0.3
 F32 = np.float32
 Weights = dict[str, np.ndarray]
@@ -46,8 +48,21 @@ def _responses(chunks: np.ndarray, w: Weights) -> tuple[np.ndarray, np.ndarray]:
 
 def pooled(chunks: np.ndarray, w: Weights) -> np.ndarray:
     """The largest response of each filter in each chunk, at least 0."""
-    return np.concatenate([np.maximum(_responses(chunks[k:k + 64], w)[1].max(1) + w["bias"], 0)
-                           for k in range(0, len(chunks), 64)])
+    return np.concatenate([
+        np.maximum(_responses(chunks[k:k + CHUNKS_AT_ONCE], w)[1].max(1) + w["bias"], 0)
+        for k in range(0, len(chunks), CHUNKS_AT_ONCE)])
+
+
+def _strongest(chunks: np.ndarray, w: Weights) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each filter's largest response in each chunk, its position, and the input there."""
+    parts = []
+    for k in range(0, len(chunks), CHUNKS_AT_ONCE):
+        seen, response = _responses(chunks[k:k + CHUNKS_AT_ONCE], w)
+        at = response.argmax(1)
+        parts.append((np.take_along_axis(response, at[:, None], 1)[:, 0], at,
+                      seen[np.arange(len(at))[:, None], at]))
+    top, at, inputs = map(np.concatenate, zip(*parts, strict=True))
+    return top, at, inputs
 
 
 def probability(data: np.ndarray, w: Weights) -> float:
@@ -61,9 +76,8 @@ def _gradients(batch: list[tuple[np.ndarray, int]], w: Weights) -> Weights:
     g = {name: np.zeros_like(value) for name, value in w.items()}
     for data, label in batch:
         chunks = chunks_of(data)
-        seen, response = _responses(chunks, w)
-        at = response.argmax(1)
-        top = np.take_along_axis(response, at[:, None], 1)[:, 0] + w["bias"]
+        top, at, inputs = _strongest(chunks, w)  # inputs: (chunk, filter, WIDTH * VECTOR)
+        top = top + w["bias"]
         live, top = top > 0, np.maximum(top, 0)
         features = np.concatenate([top.mean(0), top.max(0)])
         z = np.clip(features @ w["out"] + w["offset"][0], -50, 50)
@@ -75,7 +89,6 @@ def _gradients(batch: list[tuple[np.ndarray, int]], w: Weights) -> Weights:
         back = back * error * live
         g["bias"] += back.sum(0)
         rows = np.arange(len(chunks))[:, None]
-        inputs = seen[rows, at]  # (chunk, filter, WIDTH * VECTOR)
         g["filters"] += np.einsum("cfi,cf->if", inputs, back)
         to_vectors = (back[..., None] * w["filters"].T).reshape(-1, VECTOR)
         where = at[..., None] * STRIDE + np.arange(WIDTH)
@@ -129,7 +142,8 @@ def score_quality(docs: DataFrame, weights: Weights) -> DataFrame:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> Weights:
-    """Train on a bounded sample of the documents (doc_id, text) with a label (doc_id, quality).
+    """Train on whole texts: a bounded sample of the documents (doc_id, text) that have a label
+    (doc_id, quality).
 
     Both labels are sampled up to SAMPLE_DOCS; their true shares are put back into the offset, so
     that the scores stay probabilities.
@@ -137,7 +151,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> Weights:
     known = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where(
         "label in (0, 1)")
     counts = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
-    samples = [(row["text"].encode()[:SAMPLE_BYTES], row["label"])
+    samples = [(row["text"].encode(), row["label"])
                for row in labelled_sample(docs, known, SAMPLE_DOCS)]
     weights = train(samples)
     if len(counts) == 2:

@@ -111,6 +111,15 @@ def test_quality_of_held_out_documents(spark):
     assert len(odd) == len(ODD) and all(0 <= r["score"] <= 1 for r in odd)
 
 
+def test_quality_is_learned_from_whole_texts(spark, monkeypatch):
+    texts = ["word " * 10_000 + end for end in ("good", "bad")]
+    docs = spark.createDataFrame([(k, t, "en", "s") for k, t in enumerate(texts)], DOCS)
+    seen, train = [], quality.train
+    monkeypatch.setattr(quality, "train", lambda samples: seen.extend(samples) or train(samples))
+    quality.learn_quality(docs, spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int"))
+    assert sorted(seen) == sorted((t.encode(), 1 - k) for k, t in enumerate(texts))
+
+
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
          "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
          "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
