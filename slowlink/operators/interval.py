@@ -8,6 +8,10 @@ so a ping meets a window at most once, and the exact time range is a residual fi
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,28 +42,41 @@ def candidate_windows(days: DataFrame, candidates: DataFrame) -> DataFrame:
     return cands.join(days.select("event_id", "day_off", "t0d"), "event_id")
 
 
+def bucket_ranges(buckets: Iterable[int], most: int) -> list[tuple[int, int]]:
+    """Ranges (first, last) that hold all ``buckets``, at most ``most``, parted at the widest gaps."""
+    found = sorted(buckets)
+    gaps = sorted(((b - a, k) for k, (a, b) in enumerate(zip(found, found[1:], strict=False))
+                   if b - a > 1), reverse=True)
+    cuts = sorted(k for _, k in gaps[:most - 1])
+    return [(found[first], found[last]) for first, last in
+            zip([0, *[k + 1 for k in cuts]], [*cuts, len(found) - 1], strict=True)]
+
+
 def window_pings(windows: DataFrame, pings: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Pings inside each window: ``event_id, day_off, link_id, trip_id, point_time, speed, bin``.
 
     ``pings`` has ``trip_id, point_time, link_num, speed``. Repeated pings stay repeated, and
     one ping can serve several events.
 
-    The window side is measured first, in one small job: its row count and its time span.
-    The span becomes a range filter on ``point_time`` that reaches the Parquet reader, so
-    row groups outside every window are skipped. When the window side has at most
-    ``params.broadcast_max_rows`` rows it is broadcast and the pings are filtered where they
-    are read, with no ping shuffle; beyond that both sides are shuffled on (link, bucket),
-    with skewed buckets split by adaptive execution.
+    The window side is measured first, in one small job: its rows in each time bucket. The
+    buckets become ranges of ``point_time`` in a filter that reaches the Parquet reader, so row
+    groups between the windows are skipped, also if some pings have a broken clock. When the
+    window side has at most ``params.broadcast_max_rows`` rows it is broadcast and the pings are
+    filtered where they are read, with no ping shuffle; beyond that both sides are shuffled on
+    (link, bucket), with skewed buckets split by adaptive execution.
     """
     b = params.join_bucket_s
     start = F.col("t0d") - params.before_s
     end = F.col("t0d") + params.after_s
     w = windows.withColumn("bucket", F.explode(F.sequence(F.floor(start / b), F.floor(end / b))))
-    n, lo, hi = windows.agg(F.count(F.lit(1)), F.min(start), F.max(end)).first()
-    n_rows = n * (params.before_s + params.after_s) // b + n
+    # one row for each hour with a window
+    sizes = {r[0]: r[1] for r in w.groupBy("bucket").count().collect()}
+    n_rows = sum(sizes.values())
     p = pings.withColumn("bucket", F.floor(F.col("point_time") / b))
-    if lo is not None:
-        p = p.filter(F.col("point_time").between(lo, hi))
+    if sizes:
+        inside = [F.col("point_time").between(lo * b, hi * b + b - 1)
+                  for lo, hi in bucket_ranges(sizes, params.scan_ranges)]
+        p = p.filter(reduce(or_, inside))
     side = F.broadcast(w) if n_rows <= params.broadcast_max_rows else w.hint("shuffle_merge")
     joined = p.join(side, ["link_num", "bucket"]).filter(F.col("point_time").between(start, end))
     return joined.select(

@@ -49,6 +49,8 @@ class Params:
     # largest window table (rows, one per window and time bucket, about 60 bytes each)
     # broadcast to the ping scan; beyond it both sides shuffle
     broadcast_max_rows: int = 1_000_000
+    # time ranges that the ping scan is filtered by, at most
+    scan_ranges: int = 32
     # grid cell of the distance join, metres; None means twice the radius
     cell_m: float | None = None
 

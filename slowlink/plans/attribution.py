@@ -158,10 +158,15 @@ class Attribution:
 
 
 def accident_attribution(spark: SparkSession, source_dir: str, params: Params = DEFAULT,
-                         events: DataFrame | None = None) -> Attribution:
-    """The chain over the accidents (or only ``events``), road links and pings of a folder."""
+                         events: DataFrame | None = None, landed: str | None = None) -> Attribution:
+    """The chain over the accidents (or only ``events``), road links and pings of a folder.
+
+    ``landed`` names a landed ping table to read in place of the folder's pings."""
     if events is None:
         events = acc.accident_events(read_table(spark, source_dir, "accidents"), params)
     links = lk.link_geometry(read_table(spark, source_dir, "road_links"))
-    pings = pg.matched_pings(read_table(spark, source_dir, "gps_pings"), params)
+    raw = (read_table(spark, source_dir, "gps_pings") if landed is None
+           else spark.read.schema(pg.LANDED_SCHEMA).parquet(landed)
+           .withColumn("link_id", F.col("link_id").cast("long")))
+    pings = pg.matched_pings(raw, params)
     return Attribution(events, links, pings, params)

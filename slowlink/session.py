@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +29,11 @@ JOB_CONF = {
     # further shuffle
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.legacy.javaCharsets": "true",
+}
+# settings that only count when the session starts
+START_CONF = {
+    # checkpoints go when nothing refers to them any more
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -41,7 +49,7 @@ def build_session(master: str | None = None, app_name: str = "slowlink",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in JOB_CONF.items():
+    for key, value in (JOB_CONF | START_CONF).items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -49,8 +57,7 @@ def build_session(master: str | None = None, app_name: str = "slowlink",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in JOB_CONF.items():
-        if not key.startswith("spark.ui."):
-            spark.conf.set(key, value)
+        spark.conf.set(key, value)
     ensure_checkpoint_dir(spark, checkpoint_dir)
     return spark
 
@@ -120,11 +127,33 @@ def materialize_clustered(df: DataFrame, keys: list[str] | tuple[str, ...],
     (df.repartition(n, *keys).write.bucketBy(n, *keys).option("path", path)
      .mode("errorifexists").saveAsTable(name))
     table = spark.table(name)
-    # the catalog entry has served once the table is resolved; its files stay in the shared folder
+    # the catalog entry has served once the table is resolved; its files stay for the readers
     spark.sql(f"DROP TABLE {name}")
+    if _work_tables.get() is not None:
+        _work_tables.get().append(path)
     return table
 
 
+_work_tables: ContextVar[list[str] | None] = ContextVar("work_tables", default=None)
+
+
+@contextmanager
+def work_tables_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize_clustered` writes inside, at the end.
+
+    For jobs whose results are written: nothing read later may depend on these tables.
+    """
+    outer = _work_tables.set([])
+    try:
+        yield
+    finally:
+        paths = _work_tables.get() or []
+        _work_tables.reset(outer)
+        for path in paths:
+            place = spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 # text encodings Spark's CSV source accepts without the legacy Java charset setting
 STANDARD_CHARSETS = {"iso-8859-1", "us-ascii", "utf-16", "utf-16be", "utf-16le", "utf-32",
                      "utf-8"}

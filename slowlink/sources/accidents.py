@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from slowlink.functions import timefn
 from slowlink.params import DEFAULT, Params
-from slowlink.session import allow_charset
-from slowlink.sources.tables import ACCIDENTS_SCHEMA, columns_by_header
+from slowlink.sources.native import read_by_header
+from slowlink.sources.tables import ACCIDENTS_SCHEMA
 
 EVENT_COLUMNS = ["event_id", "event_date", "hour", "t0", "x", "y"]
 
@@ -49,41 +49,16 @@ def accident_quarantine(accidents: DataFrame, params: Params = DEFAULT) -> DataF
             .select(F.col("event_id").alias("acdnt_no"), "reason"))
 
 
-def read_accident_csv(spark: SparkSession, path, encoding: str = "x-windows-949",
-                      with_file: bool = False) -> DataFrame:
-    """Read accident CSV files in the given text encoding, their columns by the header row.
-
-    Further columns are ignored, absent ones are null. ``with_file`` adds the path as ``_file``.
+def read_accident_csv(spark: SparkSession, path, encoding: str = "x-windows-949") -> DataFrame:
+    """Read accident CSV files in the given text encoding, their columns by each header row.
 
     Korean exports are usually cp949 (``x-windows-949``) or EUC-KR; these need
     ``spark.sql.legacy.javaCharsets=true``, which is set here when needed.
     """
-    allow_charset(spark, encoding)
-    rows = (spark.read.option("header", "true").option("encoding", encoding)
-            .option("mode", "PERMISSIVE").csv(path))
-    chosen = columns_by_header(rows, ACCIDENTS_SCHEMA)
-    return rows.select(*chosen, *[F.col("_metadata.file_path").alias("_file")] * with_file)
-
-
-# the replacement character a decoder emits for bytes that are not valid in its encoding
-REPLACEMENT_CHAR = "\ufffd"
+    return read_by_header(spark, path, ACCIDENTS_SCHEMA, encoding).drop("src_file")
 
 
-def read_accident_files(spark: SparkSession, path: str, fallback: str = "x-windows-949",
-                        first: str = "UTF-8") -> DataFrame:
-    """Read accident CSV files whose encoding varies by file: ``first``, else ``fallback``.
-
-    Every file is read as ``first``; a file whose text decodes with replacement characters
-    is read again as ``fallback``. The check is one distributed pass that returns only the
-    names of such files (one small row per file), so only those are read twice.
-    """
-    text_cols = [f.name for f in ACCIDENTS_SCHEMA.fields if f.dataType.typeName() == "string"]
-    decoded = read_accident_csv(spark, path, first, with_file=True)
-    broken = F.lit(False)
-    for c in text_cols:
-        broken = broken | F.coalesce(F.col(c).contains(REPLACEMENT_CHAR), F.lit(False))
-    bad = [r[0] for r in decoded.filter(broken).select("_file").distinct().collect()]
-    if not bad:
-        return decoded.drop("_file")
-    kept = decoded.filter(~F.col("_file").isin(bad)).drop("_file")
-    return kept.unionByName(read_accident_csv(spark, bad, fallback))
+def read_accident_files(spark: SparkSession, path, fallback: str = "x-windows-949",
+                        first: str = "UTF-8", file_glob: str = "*") -> DataFrame:
+    """Accident records of CSV files whose encoding varies by file, with their ``src_file``."""
+    return read_by_header(spark, path, ACCIDENTS_SCHEMA, first, fallback, file_glob)

@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from slowlink.functions import geo, timefn
 from slowlink.params import DEFAULT, Params
-from slowlink.session import allow_charset, materialize
-from slowlink.sources.tables import columns_by_header
+from slowlink.session import materialize
+from slowlink.sources.native import read_by_header
 
 
 def project_incidents(incidents: DataFrame) -> DataFrame:
@@ -66,9 +66,7 @@ def read_labelled_csv(spark: SparkSession, path: str, encoding: str = "EUC-KR",
     Columns go by the header row. The files need no record number: every record is an event of
     its own, even if it equals another, so the numbers given here are kept for the whole job.
     """
-    allow_charset(spark, encoding)
-    rows = spark.read.option("header", "true").option("encoding", encoding).csv(path)
-    rows = rows.select(*columns_by_header(rows, LABELLED_CSV_SCHEMA))
+    rows = read_by_header(spark, path, LABELLED_CSV_SCHEMA, encoding)
     date, hour = (timefn.parse_local_date(F.col("acdnt_dd_dc")),
                   timefn.hour_from_label(F.col("occrrnc_time_dc")))
     return materialize(rows.select(
@@ -86,23 +84,23 @@ INCIDENT_CSV_SCHEMA = T.StructType([
     T.StructField("거리", T.DoubleType()),
     T.StructField("X", T.DoubleType()),
     T.StructField("Y", T.DoubleType()),
+    T.StructField("incident_id", T.LongType()),
+    T.StructField("incident_type", T.StringType()),
+    T.StructField("lane_blocked", T.IntegerType()),
 ])
 
 
-def read_incident_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Read traffic-centre incident CSV files into the incidents layout.
+def read_incident_csv(spark: SparkSession, path, encoding: str = "UTF-8",
+                      file_glob: str = "*") -> DataFrame:
+    """Read traffic-centre incident CSV files into the incidents layout, with their ``src_file``.
 
-    The export has no record id, so ``incident_id`` is a hash of the record's file and
-    fields: stable across reruns, and equal only for records that repeat exactly.
+    A record without incident_id gets a hash of its file and fields: stable across reruns, and
+    equal only for records that repeat exactly.
     """
-    allow_charset(spark, encoding)
-    raw = spark.read.option("header", "true").option("encoding", encoding).csv(path)
-    raw = raw.select(*columns_by_header(raw, INCIDENT_CSV_SCHEMA),
-                     F.col("_metadata.file_name").alias("_file"))
-    fields = [F.col(f.name) for f in INCIDENT_CSV_SCHEMA.fields]
+    raw = read_by_header(spark, path, INCIDENT_CSV_SCHEMA, encoding, file_glob=file_glob)
+    fields = [F.col(f.name) for f in INCIDENT_CSV_SCHEMA.fields[:5]]
     return raw.select(
-        F.xxhash64(F.col("_file"), *fields).alias("incident_id"),
+        F.coalesce("incident_id", F.xxhash64("src_file", *fields)).alias("incident_id"),
         F.col("돌발일시").alias("occur_ts"), F.col("링크아이디").alias("link_id"),
         F.col("거리").alias("dist_m"), F.col("X").alias("lon"), F.col("Y").alias("lat"),
-        F.lit(None).cast("string").alias("incident_type"),
-        F.lit(None).cast("int").alias("lane_blocked"))
+        "incident_type", "lane_blocked", "src_file")

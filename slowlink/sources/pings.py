@@ -42,9 +42,10 @@ def file_day(src_file: Column) -> Column:
     return timefn.ymd_to_date(F.regexp_extract(src_file, r"alltraj_(\d{8})", 1))
 
 
-def read_ping_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_ping_csv(spark: SparkSession, path: str, file_glob: str = "*") -> DataFrame:
     """Read native ping files with a declared schema, adding ``src_file`` from the file name."""
-    return (spark.read.schema(PING_CSV_SCHEMA).option("header", "false").csv(path)
+    return (spark.read.schema(PING_CSV_SCHEMA).option("header", "false")
+            .option("pathGlobFilter", file_glob).csv(path)
             .withColumn("src_file", F.col("_metadata.file_name")))
 
 

@@ -1,5 +1,6 @@
 """The writing jobs: layout of what they write, read-back equality, and rerun safety."""
 
+import datetime as dt
 import glob
 import os
 
@@ -12,7 +13,7 @@ from slowlink.plans import accident_reports as rep
 from slowlink.plans import jobs
 from slowlink.plans import labelled_reports as lab
 from slowlink.plans import network_reports as net
-from slowlink.sources import accidents as acc
+from slowlink.session import shared_dir
 from slowlink.sources import sinks
 from slowlink.sources.tables import read_table
 
@@ -103,10 +104,10 @@ def test_score_matrix_one_file_per_event(spark, workdir):
     src = data_dir(SMALL)
     wide = jobs.write_score_matrix(spark, src, workdir)
     events = {r[0] for r in wide.select("event_id").distinct().collect()}
-    folders = parts(f"{workdir}/score_matrix", "event_id")
+    folders = glob.glob(f"{workdir}/score_matrix/event_date=*/event_id=*")
     assert len(folders) == len(events)
     for folder in folders:
-        assert len(glob.glob(f"{workdir}/score_matrix/{folder}/*.parquet")) == 1
+        assert len(glob.glob(f"{folder}/*.parquet")) == 1
     assert same_rows(wide.collect(), rep.pivot_scores(spark, src).collect())
 
 
@@ -136,18 +137,24 @@ def test_attribution_ignores_older_day_partitions(spark, workdir):
     # a made-up older partition that this run does not write
     stale = (spark.read.parquet(f"{workdir}/scores").filter(F.col("day_off") == 1)
              .withColumn("score", F.lit(0.0)).withColumn("day_off", F.lit(7)))
-    sinks.write_partitioned(stale, f"{workdir}/scores", ["day_off", sinks.BUCKET_COL])
+    sinks.write_partitioned(stale, f"{workdir}/scores", ["day_off", sinks.DATE_COL])
     again = jobs.write_attribution(spark, src, workdir).collect()
     assert same_rows(again, first)
 
 
 def test_upsert_replaces_what_was_processed(spark, workdir):
     path = os.path.join(workdir, "keyed")
+    days = {k: dt.date(2024, 3, d) for k, d in (("a", 4), ("b", 5), ("c", 6), ("d", 7))}
 
-    def put(rows, done):
-        sinks.upsert_by_key(spark.createDataFrame(rows, "k string, part int, v int"), path, ["k"],
-                            buckets=2, within=["part"],
-                            processed=spark.createDataFrame([(k,) for k in done], "k string"))
+    def put(rows, done, moved=None):
+        dates = days | (moved or {})
+        sinks.upsert_by_date(
+            spark.createDataFrame(rows, "k string, part int, v int"), path, "k",
+            spark.createDataFrame([(k, dates[k]) for k in done], "k string, event_date date"),
+            within=["part"])
+
+    def rows():
+        return sorted(map(tuple, sinks.read_upserted(spark, path).select("k", "part", "v").collect()))
 
     put([], "a")
     assert sinks.read_upserted(spark, path, T.StructType([T.StructField("k", T.StringType())])
@@ -155,5 +162,28 @@ def test_upsert_replaces_what_was_processed(spark, workdir):
     put([("a", 0, 1), ("a", 1, 2), ("b", 0, 3)], "ab")
     put([("a", 1, 5)], "ac")
     put([], "b")
-    assert sorted(map(tuple, sinks.read_upserted(spark, path).select("k", "part", "v").collect())
-                  ) == [("a", 1, 5)]
+    assert rows() == [("a", 1, 5)]
+    # other dates keep their files
+    put([("d", 0, 7)], "d")
+    files = {f for f in glob.glob(f"{path}/part=*/event_date=*/*.parquet") if "2024-03-07" not in f}
+    put([("d", 0, 8), ("c", 0, 1)], "dc")
+    assert files <= set(glob.glob(f"{path}/part=*/event_date=*/*.parquet"))
+    assert rows() == [("a", 1, 5), ("c", 0, 1), ("d", 0, 8)]
+    # a key whose date was corrected leaves its former date
+    put([("a", 1, 6)], "a", {"a": dt.date(2024, 3, 9)})
+    assert rows() == [("a", 1, 6), ("c", 0, 1), ("d", 0, 8)]
+
+
+def test_work_tables_go_after_the_job(spark, workdir):
+    work = shared_dir(spark, "tables")
+    before = set(glob.glob(f"{work}/*"))
+    results = jobs.write_attribution(spark, data_dir(SMALL), workdir)
+    assert set(glob.glob(f"{work}/*")) == before
+    assert results.count()
+
+
+def test_attribution_from_landed_pings(spark, workdir):
+    src = data_dir(SMALL)
+    jobs.land_ping_table(spark, src, workdir)
+    got = jobs.write_attribution(spark, src, workdir, landed=f"{workdir}/pings")
+    assert same_rows(got.collect(), rep.attribute_accidents(spark, src).collect())
