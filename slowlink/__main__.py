@@ -1,7 +1,8 @@
 """Command line: ``python -m slowlink JOB SOURCE_DIR OUT_DIR`` or ``python -m slowlink report
 NAME SOURCE_DIR [OUT_DIR]``.
 
-JOB is one of ``ingest``, ``attribute``, ``label``, ``sample``. A report is any function of
+JOB is one of ``ingest``, ``attribute``, ``label``, ``sample``, or ``land``, which takes a folder of
+native text files instead of a source folder and reports what each file brought. A report is any function of
 the ``slowlink.plans`` report modules; it is shown, or written as Parquet to OUT_DIR.
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-from slowlink.plans import jobs
+from slowlink.plans import deliveries, jobs
 from slowlink.session import build_session
 
 REPORT_MODULES = ["accident_reports", "accident_records", "labelled_reports",
@@ -31,7 +32,7 @@ def find_report(name: str):
 
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(prog="slowlink")
-    ap.add_argument("job", choices=["ingest", "attribute", "label", "sample", "report"])
+    ap.add_argument("job", choices=["ingest", "land", "attribute", "label", "sample", "report"])
     ap.add_argument("args", nargs="+")
     ap.add_argument("--master", default=None)
     ns = ap.parse_args(argv)
@@ -44,6 +45,9 @@ def main(argv=None) -> None:
         else:
             df.show(50, truncate=False)
         return
+    if ns.job == "land":
+        deliveries.land_delivery(spark, ns.args[0], ns.args[1]).orderBy("file").show(1000, False)
+        return
     jobs.run(spark, ns.job, ns.args[0], ns.args[1])
 
 

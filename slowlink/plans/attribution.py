@@ -87,17 +87,10 @@ class Attribution:
     def scores(self) -> DataFrame:
         return scoring.link_bin_scores(self.medians, self.quantiles)
 
-    # stages computed from the scores, recomputed after :meth:`use_scores`
-    FROM_SCORES = ("diffs", "summary", "stats", "delta", "results", "ranked", "attributed",
-                   "attributed_basic")
-
-    def use_scores(self, scores: DataFrame) -> None:
-        """Take the scores from a table already written (the same rows as :attr:`scores`):
-        drops, z-scores and results then read it instead of recomputing the bin statistics
-        from the value counts. The sufficiency check still reads the counts."""
-        self.__dict__["scores"] = scores
-        for name in self.FROM_SCORES:
-            self.__dict__.pop(name, None)
+    def use(self, stage: str, rows: DataFrame) -> None:
+        """Take a stage's rows from where they were already written: later stages then read them
+        instead of computing them again. Call it before the later stages are first used."""
+        self.__dict__[stage] = rows
 
     @cached_property
     def busy(self) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from slowlink.plans.deliveries import land_delivery
 from slowlink.sources import accidents as acc
 from slowlink.sources import incidents as inc
 from slowlink.sources import pings as pg
@@ -118,3 +119,43 @@ def test_korean_encodings_without_session_setting(spark, workdir):
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     back = spark.read.option("header", "true").option("encoding", "EUC-KR").csv(out).collect()
     assert back[0]["h"] == "14시"
+
+
+def test_delivery_with_a_layout_of_its_own_in_each_file(spark, workdir):
+    folder, out = os.path.join(workdir, "delivery"), os.path.join(workdir, "out")
+    os.makedirs(folder)
+    write_text(os.path.join(folder, "alltraj_20240304.txt"),
+               "T1,1709510400,958000.1,1950000.2,1234567890,35.5\n" * 2
+               + "T1,1709510460,958010.1,1950010.2,-1,30.0\n", "utf-8")
+    write_text(os.path.join(folder, "20240304.csv"),
+               HEADER + "\n" + RECORDS[0] + "\n" + RECORDS[0] + "\n", "cp949")
+    # other order, a further column, and text with a line break, a comma and quotes
+    write_text(os.path.join(folder, "20240305.csv"),
+               "﻿acdnt_dc,비고,y_crdnt_crdnt,x_crdnt_crdnt,occrrnc_time_dc,acdnt_dd_dc,acdnt_no\n"
+               '"first line\nsecond, ""quoted""",x,1950100.0,958100.0, 9 시 ,2024-03-05,A1\n'
+               ',,,958100.0,10시,2024-03-05,A2\n', "utf-8")
+    write_text(os.path.join(folder, "gt_20240304.csv"),
+               "X,Y,거리,돌발일시,링크아이디,incident_id\n"
+               "127.5,38.0,12.5,2024-03-04 14:37:05,1234567890,5\n"
+               "127.5,38.0,,2024-03-04 15:00:00,1234567890,6\n", "utf-8")
+    write_text(os.path.join(folder, "gt_20240306.csv"),
+               "incident_type,링크아이디,돌발일시,거리,Y,X\n"
+               '"a ""b"",\nc",1234567891,2024-03-06 00:10:00,1,37.5,127.0\n', "utf-8")
+    for _ in range(2):  # a rerun replaces what it landed
+        report = {r["file"]: tuple(r)[1:] for r in land_delivery(spark, folder, out).collect()}
+        assert report == {
+            "alltraj_20240304.txt": (3, 2, 1709510400, 1709510400),
+            "20240304.csv": (2, 1, 1709528400, 1709528400),
+            "20240305.csv": (2, 1, 1709596800, 1709596800),
+            "gt_20240304.csv": (2, 1, 1709528400, 1709528400),
+            "gt_20240306.csv": (1, 1, 1709650800, 1709650800)}
+    assert {r["acdnt_no"]: r["reason"] for r in
+            spark.read.parquet(f"{out}/events_quarantine").collect()} == {"A2": "missing_xy"}
+    text = acc.read_accident_files(spark, folder, file_glob="20240305.csv").collect()
+    assert text[0]["acdnt_dc"] == 'first line\nsecond, "quoted"'
+
+
+def test_empty_delivery(spark, workdir):
+    folder = os.path.join(workdir, "nothing")
+    os.makedirs(folder)
+    assert land_delivery(spark, folder, os.path.join(workdir, "out")).collect() == []
