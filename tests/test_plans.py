@@ -3,13 +3,19 @@ columns, and no shuffle after the value counts except on the small validity side
 
 import contextlib
 import io
+import os
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
-from table_helpers import data_dir
+from table_helpers import data_dir, same_rows
+from slowlink.operators.interval import bucket_ranges
 from slowlink.plans import accident_reports as rep
 from slowlink.plans.attribution import accident_attribution
+from slowlink.sources import accidents as acc
+from slowlink.sources import pings as pg
+from slowlink.sources.tables import read_table
 from test_sql_statements import CASES
 
 
@@ -48,3 +54,35 @@ def test_flagship_shuffles_only_the_small_sides(spark):
                 if re.search(r"\bExchange \(\d+\)", ln) and "BroadcastExchange" not in ln]
     # the accident table's de-duplication and the candidate count per event
     assert len(shuffles) <= 2, physical
+
+
+def scanned_rows(df, table: str) -> int:
+    """Rows the Parquet reader handed on of one table, after skipping row groups."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().executedPlan().collectLeaves()
+    scans = [leaves.apply(k) for k in range(leaves.length())]
+    return sum(s.metrics().apply("numOutputRows").value() for s in scans
+               if s.nodeName().startswith("Scan") and table in s.toString())
+
+
+def test_row_groups_between_the_windows_are_skipped(spark, workdir):
+    src = data_dir("sf0.001")
+    pings = pg.land_pings(read_table(spark, src, "gps_pings")).toArrow().sort_by("point_time")
+    times = pings["point_time"].to_pylist()
+    assert times[0] == 0 and times[-1] > 1.7e9 + 3e7  # broken clocks at both ends
+    os.makedirs(f"{workdir}/pings/day=2024-03-04")
+    pq.write_table(pings.drop_columns(["day"]), f"{workdir}/pings/day=2024-03-04/a.parquet",
+                   row_group_size=50)
+    accidents = acc.accident_events(read_table(spark, src, "accidents"))
+    one = accidents.orderBy("event_id").limit(1)
+    got = accident_attribution(spark, src, events=one, landed=f"{workdir}/pings").window_pings
+    want = accident_attribution(spark, src, events=one).window_pings
+    assert same_rows(got.collect(), want.collect())
+    assert scanned_rows(got, "pings") < len(pings) / 2
+
+
+def test_ranges_part_at_the_widest_gaps():
+    hours = [1, 2, 3, 7, 8, 20, 21, 40]
+    assert bucket_ranges(hours, 9) == [(1, 3), (7, 8), (20, 21), (40, 40)]
+    assert bucket_ranges(hours, 2) == [(1, 21), (40, 40)]
+    assert bucket_ranges([5], 1) == [(5, 5)]
