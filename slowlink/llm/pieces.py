@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -209,6 +211,34 @@ def _packed(lists: pa.ChunkedArray) -> list[str]:
     return out
 
 
+class WordTable:
+    """Packed ids by word, in a few long buffers: an object for each word and its ids would take
+    several times the memory."""
+
+    def __init__(self, words: str, word_ends: np.ndarray, ids: str, id_ends: np.ndarray) -> None:
+        """All words in a row and all ids in a row, and where each ends."""
+        self.words, self.ids = words, ids
+        self.word_ends, self.id_ends = (array("i", [0, *ends.tolist()]) for ends in
+                                        (word_ends, id_ends))
+        size = 1 << (2 * len(word_ends) + 1).bit_length()
+        self.last, self.slots = size - 1, array("i", [-1]) * size
+        start = 0
+        for k in range(len(word_ends)):
+            end = self.word_ends[k + 1]
+            slot = hash(words[start:end]) & self.last
+            while self.slots[slot] >= 0:
+                slot = (slot + 1) & self.last
+            self.slots[slot], start = k, end
+
+    def get(self, word: str) -> str | None:
+        slot = hash(word) & self.last
+        while (k := self.slots[slot]) >= 0:
+            if self.words[self.word_ends[k]:self.word_ends[k + 1]] == word:
+                return self.ids[self.id_ends[k]:self.id_ends[k + 1]]
+            slot = (slot + 1) & self.last
+        return None
+
+
 class Encoder:
     """Encodes whole texts, remembering what it has met between two spaces."""
 
@@ -217,16 +247,14 @@ class Encoder:
         self.met: dict[str, str] = {}
 
     def __getstate__(self) -> tuple:
-        """A few long strings, which take far less memory to load than one object per word."""
-        solved = {word: ids for word, ids in self.solved.items() if word != "\n"}
-        sizes = np.array(list(map(len, solved.values())), np.int32)
-        return self.pieces, "\n".join(solved), "".join(solved.values()), sizes
+        """A few long strings and the ends of the words in them."""
+        return self.pieces, *chain.from_iterable(
+            ("".join(values), np.cumsum(list(map(len, values)), dtype=np.int32))
+            for values in (self.solved.keys(), self.solved.values()))
 
     def __setstate__(self, state: tuple) -> None:
-        self.pieces, words, ids, sizes = state
-        ends = np.cumsum(sizes)
-        each = (ids[a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True))
-        self.solved, self.met = dict(zip(words.split("\n"), each, strict=False)), {}
+        self.pieces, *solved = state
+        self.solved, self.met = WordTable(*solved), {}
 
     def _word(self, word: str) -> str:
         found = self.solved.get(word)
@@ -271,7 +299,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
             for text in block.column("text").to_pylist():
                 ids = encode(text or "")
                 encoded.append(ids)
-                restored.append(decode(ids.tolist(), pieces) == (text or ""))
+                restored.append(decode(ids.tolist(), encode.pieces) == (text or ""))
             ends = np.cumsum([len(ids) for ids in encoded]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(encoded)))
             for name, values in (("pieces", lists),
