@@ -1,16 +1,19 @@
 """Personal data in texts: four kinds by pattern, and further identifiers by learned contexts.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by regular expressions
-and checks. They are the seeds of a bootstrap: the words before a seed are a lexical context, other
-identifier-like strings in the same contexts may be personal too. Contexts and instances form a
-graph. A context is as trustworthy as the instances it holds, an instance as the best of its
-contexts; both are scored in turn, and what trusted contexts introduce is reported as kind ``id``.
-Everything is DataFrame expressions and joins.
+and checks. They are the seeds of a bootstrap, as are long strings of letters and digits, which are
+mostly keys: the words before a seed are a lexical context, other identifier-like strings in the
+same contexts may be personal too. Contexts and instances form a graph. A context is as trustworthy
+as the instances it holds, an instance as the best of its contexts; both are scored in turn, and
+what trusted contexts introduce is reported as kind ``id``.
+
+Everything is DataFrame expressions and joins. Where a match lies is a running sum over the lengths
+of all matches before it and the gaps between them, so that texts with very many are no burden.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slowlink.llm.common import broadcast_small, keep, read_texts
@@ -32,7 +35,9 @@ PATTERNS = {
 CONTEXT_CHARS, CONTEXT_WORDS = 60, 2
 #: Scoring rounds, weight of doubt in a context, and the score from which a context is trusted.
 ROUNDS, DOUBT, TRUST = 3, 2.0, 0.5
-SPAN = "array<struct<start:int,kind:int,end:int,value:string,context:string>>"
+#: From this length on, an identifier-like string with a letter is a seed.
+SEED_LETTERS = 32
+SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
 def _digits(value: Column) -> Column:
@@ -63,33 +68,59 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def find_spans(text: Column, kind: str, rank: int) -> Column:
-    """Array of the valid matches of one kind: start and end in code points, value, context."""
-    pattern = F.lit(PATTERNS[kind])
-    values = F.regexp_extract_all(text, pattern, F.lit(0))
-    gaps = F.split(text, PATTERNS[kind], -1)
-    # where each match starts: all gaps and matches before it
-    starts = F.aggregate(
-        F.sequence(F.lit(0), F.size(values) - 1),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")),
-        lambda state, k: F.struct(
-            (state["at"] + F.length(gaps[k]) + F.length(values[k])).alias("at"),
-            F.array_append(state["starts"], state["at"] + F.length(gaps[k])).alias("starts")),
-        lambda state: state["starts"])
-
-    def span(value: Column, k: Column) -> Column:
-        before = F.regexp_extract_all(F.lower(F.right(gaps[k], F.lit(CONTEXT_CHARS))),
-                                      F.lit(r"\S+"), F.lit(0))
-        start = F.element_at(starts, k + 1)
-        return F.struct(
-            start.alias("start"), F.lit(rank).alias("kind"),
-            (start + F.length(value)).alias("end"), value.alias("value"),
-            F.array_join(F.slice(before, F.greatest(F.size(before) - CONTEXT_WORDS + 1, F.lit(1)),
-                                 CONTEXT_WORDS), " ").alias("context"))
-
-    found = F.filter(F.transform(values, span), lambda s: _valid(kind, s["value"]))
+def _matches(text: Column, kind: str, rank: int) -> Column:
+    """All matches of one kind in order, each with the gap before it, measured in code points and
+    bytes; the last one, without value, holds the rest of the text."""
+    gaps = F.transform(F.split(text, PATTERNS[kind], -1), lambda gap: F.struct(
+        F.length(gap).alias("gap"), F.octet_length(gap).alias("gap_bytes"),
+        F.right(gap, F.lit(CONTEXT_CHARS)).alias("before")))
+    values = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
+    joined = F.transform(
+        F.zip_with(gaps, values, lambda gap, value: F.struct(gap.alias("g"), value.alias("value"))),
+        lambda m, k: F.struct(F.lit(rank).alias("kind"), k.alias("pos"), m["g"]["gap"].alias("gap"),
+                              m["g"]["gap_bytes"].alias("gap_bytes"), m["g"]["before"].alias("before"),
+                              m["value"].alias("value")))
     has = text.contains("@") if kind == "email" else text.rlike(PATTERNS[kind])
-    return F.when(has, found).otherwise(F.array()).cast(SPAN)
+    return F.when(has, joined).otherwise(F.array())
+
+
+def find_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All documents (row, doc_id, text_hash), and their spans (row, kind, start, end, value,
+    context, and first_byte, last_byte).
+
+    Spans of kind LEARNED are candidates; those that overlap a span found by pattern are left out.
+    """
+    text = F.coalesce("text", F.lit(""))
+    # only the matches are kept, not the texts
+    rows = keep(docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.concat(*[
+        _matches(text, kind, rank) for rank, kind in enumerate((*KINDS, LEARNED))]).alias("matches"))
+        .withColumn("row", F.monotonically_increasing_id()))
+    so_far = Window.partitionBy("row", "kind").orderBy("pos")
+    value = F.col("value")
+    valid = F.lit(True)
+    for rank, kind in enumerate(KINDS):
+        valid = F.when(F.col("kind") == rank, _valid(kind, value)).otherwise(valid)
+    words = F.regexp_extract_all(F.lower("before"), F.lit(rf"\S+(?:\s+\S+){{0,{CONTEXT_WORDS - 1}}}\s*$"),
+                                 F.lit(0))
+    spans = (rows.select("row", F.explode("matches").alias("m")).select("row", "m.*")
+             .where(value.isNotNull())
+             .withColumn("end", F.sum(F.col("gap") + F.length(value)).over(so_far).cast("int"))
+             .withColumn("last_byte", F.sum(F.col("gap_bytes") + F.octet_length(value))
+                         .over(so_far).cast("int"))
+             .where(valid)
+             .select("row", "kind", (F.col("end") - F.length(value)).alias("start"), "end", "value",
+                     F.regexp_replace(F.trim(F.coalesce(F.try_element_at(words, F.lit(1)), F.lit(""))),
+                                      r"\s+", " ").alias("context"),
+                     (F.col("last_byte") - F.octet_length(value)).alias("first_byte"), "last_byte"))
+    # how far patterns reach that start before a candidate, and where the next one starts
+    base = F.col("kind") < len(KINDS)
+    place = Window.partitionBy("row")
+    reach = F.max(F.when(base, F.col("end"))).over(place.orderBy("start"))
+    following = F.min(F.when(base, F.col("start"))).over(place.orderBy(F.desc("start")))
+    spans = (spans.withColumn("reach", reach).withColumn("following", following)
+             .where(base | (F.coalesce(F.col("reach") <= F.col("start"), F.lit(True))
+                            & F.coalesce(F.col("following") >= F.col("end"), F.lit(True)))))
+    return rows.drop("matches"), keep(spans.drop("reach", "following"))
 
 
 def trusted_contexts(edges: DataFrame) -> DataFrame:
@@ -110,8 +141,14 @@ def trusted_contexts(edges: DataFrame) -> DataFrame:
     return contexts.where(F.col("trust") >= TRUST)
 
 
-def _overlaps(a: Column, b: Column) -> Column:
-    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+def confirmed_spans(spans: DataFrame) -> DataFrame:
+    """The spans found by pattern, and of the candidates those that trusted contexts introduce."""
+    base = F.col("kind") < len(KINDS)
+    seed = base | ((F.length("value") >= SEED_LETTERS) & F.col("value").rlike("[A-Za-z]"))
+    trusted = trusted_contexts(spans.select("context", "value", seed.alias("seed")))
+    return spans.where(base).union(
+        spans.where(~base).join(trusted.select("context"), "context", "left_semi")
+        .select(*spans.columns))
 
 
 def _join_by_document(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -128,24 +165,16 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     trusted contexts introduce, never overlapping the former. A null text has none. Repeated rows
     give repeated results. Other columns are ignored.
     """
-    text = F.coalesce("text", F.lit(""))
-    found = keep(docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
-                 .select("doc_id", "text_hash",
-                         F.array_sort(F.concat(*[
-                             find_spans(F.col("text"), kind, rank)
-                             for rank, kind in enumerate(KINDS)])).alias("base"),
-                         find_spans(F.col("text"), LEARNED, len(KINDS)).alias("other"))
-                 .withColumn("other", F.filter("other", lambda o: ~F.exists(
-                     "base", lambda b: _overlaps(o, b)))))
-    seeds = found.select(F.explode("base").alias("s"), F.lit(True).alias("seed"))
-    others = found.select("doc_id", "text_hash", F.explode("other").alias("s"))
-    edges = seeds.union(others.select("s", F.lit(False))).select("s.context", "s.value", "seed")
-    learned = (others.distinct().join(trusted_contexts(edges),
-                                      F.col("s.context") == F.col("context"))
-               .groupBy("doc_id", "text_hash")
-               .agg(F.sort_array(F.collect_list("s")).alias("learned")))
-    return (_join_by_document(found.drop("other"), learned)
-            .withColumn("learned", F.coalesce("learned", F.array().cast(SPAN))))
+    rows, spans = find_spans(docs)
+    span = F.struct("start", "kind", "end", "value")
+    base = F.col("kind") < len(KINDS)
+    found = confirmed_spans(spans).groupBy("row").agg(
+        F.sort_array(F.collect_list(F.when(base, span))).alias("base"),
+        F.sort_array(F.collect_list(F.when(~base, span))).alias("learned"))
+    none = F.array().cast(SPAN)
+    return rows.join(found, "row", "left").select(
+        "doc_id", "text_hash", F.coalesce("base", none).alias("base"),
+        F.coalesce("learned", none).alias("learned"))
 
 
 def _listed(spans: Column) -> Column:
@@ -161,26 +190,31 @@ def redact(docs: DataFrame) -> DataFrame:
     Where spans overlap, the first is replaced and the rest of a later one goes with it. All
     columns are kept; a null text stays null.
     """
-    spans = (find_personal_data(docs).where("size(base) + size(learned) > 0")
-             .select("doc_id", "text_hash",
-                     F.array_sort(F.concat("base", "learned")).alias("_spans"))
-             .dropDuplicates(["doc_id", "text_hash"]))
+    rows, spans = find_spans(docs)
+    before = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(
+        Window.unboundedPreceding, -1)
+    done = F.coalesce(F.max("last_byte").over(before), F.lit(0))
     names = F.array(*[F.lit(f"[{kind}]") for kind in (*KINDS, LEARNED)])
-    text = F.col("text")
-
-    def replace(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        name = F.when(span["start"] >= state["at"], names[span["kind"]]).otherwise("")
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.concat(state["out"], gap, name).alias("out"))
-
-    clean = F.aggregate(
-        "_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace,
-        lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    # what stays before each span, and what it becomes; the text goes on after the last byte
+    cuts = (confirmed_spans(spans).withColumn("done", done).groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct(
+            "start", "kind", "done", F.greatest(F.col("first_byte") - F.col("done"), F.lit(0))
+            .alias("size"), F.when(F.col("first_byte") >= F.col("done"), names[F.col("kind")])
+            .otherwise("").alias("name")))).alias("_cuts"), F.max("last_byte").alias("_rest"))
+        .join(rows, "row").drop("row").dropDuplicates(["doc_id", "text_hash"]))
+
+    def cut(data: Column) -> Column:
+        kept = F.transform("_cuts", lambda c: F.concat(
+            F.substring(data, c["done"] + 1, c["size"]).cast("string"), c["name"]))
+        return F.concat(F.array_join(kept, ""),
+                        F.substring(data, F.col("_rest") + 1, F.octet_length(data)).cast("string"))
+
+    # as the only element of an array, the bytes are made once and not again for each cut
+    clean = F.transform(F.array(F.col("text").cast("binary")), cut)[0]
     joined = _join_by_document(
         docs.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit("")))),
-        broadcast_small(keep(spans), 200_000))
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(clean)
+        broadcast_small(keep(cuts), 200_000))
+    return joined.withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(clean)
                              ).select(*docs.columns)
 
 

@@ -152,6 +152,23 @@ def test_personal_data_equals_plain_search(spark, workdir):
     assert clean[0] is None and clean[len(ODD) + 1] == "x@[email]" and len(clean) == len(texts)
 
 
+def test_a_text_with_very_many_addresses(spark, workdir):
+    text = " ".join(f"é{k % 7} 10.{k % 250}.{k // 250 % 250}.7" for k in range(100_000))
+    docs = spark.createDataFrame([(1, text, "en", "s")], DOCS)
+    docs.write.parquet(f"{workdir}/documents.parquet")
+    row = personal_data.list_personal_data(spark, workdir).collect()[0]
+    assert row["n_ip"] == 100_000
+    assert row["base_sha256"] == hashlib.sha256(plain_spans(text).encode()).hexdigest()
+    assert personal_data.redact(docs).collect()[0]["text"] == re.sub(PLAIN["ip"], "[ip]", text)
+
+
+def test_keys_are_learned_from_the_documents(spark):
+    docs = spark.read.parquet(f"{folder()}/documents.parquet")
+    keys = docs.where(F.col("text").rlike('token = "[0-9a-f]{40}"')).select("doc_id").collect()
+    found = personal_data.find_personal_data(docs).where("size(learned) > 0")
+    assert keys and {r[0] for r in keys} == {r["doc_id"] for r in found.collect()}
+
+
 def test_documents_without_id_lose_their_personal_data(spark):
     texts = [f"please contact us at user{k}@mail.example.com today" for k in range(9)]
     texts += ["please contact us at zx81723 today"]
