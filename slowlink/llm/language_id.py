@@ -21,8 +21,9 @@ from slowlink.llm.common import blocks, read_texts
 from slowlink.llm.sampling import labelled_sample, remainder
 
 UNKNOWN = "und"
-#: Sampled documents per language, bytes taken of each, and bytes of a dictionary, at most.
-SAMPLE_DOCS, SAMPLE_BYTES, DICTIONARY_BYTES = 400, 1000, 100_000
+#: Sampled documents per language, about, and the pieces taken from all over each: their number
+#: and code points. Together they fill a dictionary.
+SAMPLE_DOCS, SAMPLE_PIECES, SAMPLE_CHARS = 400, 2, 125
 PIECE_BYTES = 4096
 #: Put after every piece. Alone, a very short text is stored as it is, equally large for every
 #: dictionary, since compressing it gains too little; with an easy run behind it, it is compressed.
@@ -36,11 +37,10 @@ LEVEL = 7
 def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     """Per language, sample texts joined, from documents with lang and text."""
     found: dict[str, list[bytes]] = defaultdict(list)
-    for row in labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")),
-                               SAMPLE_DOCS):
-        found[row["label"]].append(row["text"][:SAMPLE_BYTES].lower().encode()[:SAMPLE_BYTES])
-    return {lang: b"\n".join(texts)[:DICTIONARY_BYTES] for lang, texts in sorted(found.items())
-            if any(texts)}
+    labels = docs.select("doc_id", F.col("lang").alias("label"))
+    for row in labelled_sample(docs, labels, SAMPLE_DOCS, SAMPLE_PIECES, SAMPLE_CHARS):
+        found[row["label"]].append(row["text"].lower().encode())
+    return {lang: b"\n".join(texts) for lang, texts in sorted(found.items()) if any(texts)}
 
 
 def compressed_sizes(text: str, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:

@@ -23,6 +23,8 @@ CHUNK, HOP, WIDTH, STRIDE = 512, 448, 8, 2
 VECTOR, FILTERS = 6, 32
 #: Training documents of each label, at most about; passes over them.
 SAMPLE_DOCS, EPOCHS, BATCH, RATE = 1500, 8, 16, 0.004
+#: Pieces a longer training text is cut down to, from all over it, and their code points.
+SAMPLE_PIECES, SAMPLE_CHARS = 16, 4096
 #: Chunks whose responses are held at once.
 CHUNKS_AT_ONCE = 64
 ACCEPT = 0.3
@@ -142,8 +144,8 @@ def score_quality(docs: DataFrame, weights: Weights) -> DataFrame:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> Weights:
-    """Train on whole texts: a bounded sample of the documents (doc_id, text) that have a label
-    (doc_id, quality).
+    """Train on a bounded sample of the documents (doc_id, text) that have a label (doc_id,
+    quality): whole texts, or pieces from all over very long ones.
 
     Both labels are sampled up to SAMPLE_DOCS; their true shares are put back into the offset, so
     that the scores stay probabilities.
@@ -152,7 +154,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> Weights:
         "label in (0, 1)")
     counts = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     samples = [(row["text"].encode(), row["label"])
-               for row in labelled_sample(docs, known, SAMPLE_DOCS)]
+               for row in labelled_sample(docs, known, SAMPLE_DOCS, SAMPLE_PIECES,
+                                          SAMPLE_CHARS)]
     weights = train(samples)
     if len(counts) == 2:
         good = max(1, sum(label for _, label in samples))
