@@ -21,9 +21,17 @@ from slowlink.session import shared_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
-    return (identify_languages(docs, learn_dictionaries(docs)).where("accepted")
-            .select(*docs.columns))
+    """Drop documents whose language cannot be told; if no document names one, all stay."""
+    dictionaries = learn_dictionaries(docs)
+    if not dictionaries:
+        return docs
+    return identify_languages(docs, dictionaries).where("accepted").select(*docs.columns)
+
+
+def _with_own_id(docs: DataFrame) -> DataFrame:
+    """Add _id: the doc_id or, for documents without one, a later number by a hash of the text."""
+    late = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    return docs.withColumn("_id", F.coalesce("doc_id", late))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -32,8 +40,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -
     Documents without an id come after all others, ordered by a hash of their text. Of several rows
     with the same id and text one is kept.
     """
-    late = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
-    rows = docs.withColumn("_id", F.coalesce("doc_id", late))
+    rows = _with_own_id(docs)
     others = (similar_groups(rows.select(F.col("_id").alias("doc_id"), "text"))
               .where("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct())
     rows = rows.join(broadcast_small(keep(others)), "_id", "left_anti")
@@ -46,9 +53,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = find_benchmark_passages(docs, read_texts(spark, source_dir, "benchmark"))
-    found = broadcast_small(keep(found.select("doc_id").distinct()))
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    rows = _with_own_id(docs)
+    found = find_benchmark_passages(rows.select(F.col("_id").alias("doc_id"), "text"),
+                                    read_texts(spark, source_dir, "benchmark"))
+    found = broadcast_small(keep(found.select(F.col("doc_id").alias("_id")).distinct()))
+    return rows.join(found, "_id", "left_anti").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
