@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 from slowlink.session import ensure_checkpoint_dir, shared_dir
 
 #: Text bytes handled at once inside a task; a longer text makes a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
+
+
+#: Bytes that Spark hands to a Python worker at once; by default only rows are counted.
+BATCH_BYTES = 8 << 20
 
 
 def read_texts(spark: SparkSession, source_dir: str, name: str = "documents") -> DataFrame:
+    """A table of the source folder. From here on the session sends texts to Python in batches of
+    BATCH_BYTES, so that long texts do not pile up in the workers."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 SHINGLE = 5
-STEP = 1 << 20
+STEP = 1 << 17
 U = np.uint64
 _rng = np.random.default_rng(20240304)
 _BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.int64).astype(U)
