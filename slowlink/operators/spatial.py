@@ -62,24 +62,58 @@ def links_within(points: DataFrame, links: DataFrame, radius: float,
 
 
 def points_within(left: DataFrame, right: DataFrame, radius: float,
-                  left_keys: Sequence[str], right_keys: Sequence[str]) -> DataFrame:
+                  left_keys: Sequence[str], right_keys: Sequence[str],
+                  on: Sequence[str] = ()) -> DataFrame:
     """Pairs ``(*left_keys, *right_keys, distance)`` of points at most ``radius`` apart.
 
-    Both sides have ``x, y``; key names must differ between the sides.
+    Both sides have ``x, y``; key names must differ between the sides. Columns in ``on``, which
+    both sides have, must be equal too (a time slot, say, so that a place never meets its past).
     """
     cell = float(radius)
-    lp = (_usable_points(left).select(*left_keys, F.col("x").alias("lx"), F.col("y").alias("ly"))
+    lp = (_usable_points(left).select(*left_keys, *on, F.col("x").alias("lx"), F.col("y").alias("ly"))
           .withColumn("cx", F.explode(F.sequence(_cell(F.col("lx"), cell) - 1,
                                                  _cell(F.col("lx"), cell) + 1)))
           .withColumn("cy", F.explode(F.sequence(_cell(F.col("ly"), cell) - 1,
                                                  _cell(F.col("ly"), cell) + 1))))
-    rp = (_usable_points(right).select(*right_keys, F.col("x").alias("rx"), F.col("y").alias("ry"))
+    rp = (_usable_points(right).select(*right_keys, *on, F.col("x").alias("rx"), F.col("y").alias("ry"))
           .withColumn("cx", _cell(F.col("rx"), cell)).withColumn("cy", _cell(F.col("ry"), cell)))
     dist = geo.point_distance(F.col("lx"), F.col("ly"), F.col("rx"), F.col("ry"))
-    return (lp.join(rp, ["cx", "cy"]).select(*left_keys, *right_keys, dist.alias("distance"))
+    return (lp.join(rp, [*on, "cx", "cy"]).select(*left_keys, *right_keys, dist.alias("distance"))
             .filter(F.col("distance") <= radius))
 
 
+def count_nearer_links(points: DataFrame, links: DataFrame, key: str, margin: float,
+                       smallest: float = DEFAULT.radius_m) -> DataFrame:
+    """``key, nearer_links``: how many links lie nearer to a point than its own ``distance`` by more
+    than ``margin``; points without such a link have no row.
+
+    ``points`` has ``key, x, y, distance``. Distances differ widely, so each point searches a grid
+    that fits its own: radii double from ``smallest``, and links are listed, by their bounding
+    boxes, in the grid of every radius in use. A point meets a link at most once.
+    """
+    level = F.greatest(F.lit(0), F.ceil(F.log2(F.col("distance") / smallest))).cast("int")
+    pts = _usable_points(points).where("distance > 0").withColumn("level", level)
+    levels = [r[0] for r in pts.select("level").distinct().collect()]  # a few dozen at most
+    if not levels:
+        return pts.groupBy(key).agg(F.count(F.lit(1)).alias("nearer_links"))
+    radius = F.lit(smallest) * F.pow(F.lit(2.0), F.col("level"))
+
+    def cell(v):
+        return F.floor(v / (2 * radius))
+
+    box = geo.polyline_bbox(F.col("pts"))
+    cells = (links.select("pts", box.alias("box"))
+             .withColumn("level", F.explode(F.array(*map(F.lit, levels))))
+             .withColumn("cx", F.explode(F.sequence(cell(F.col("box.min_x") - radius),
+                                                    cell(F.col("box.max_x") + radius))))
+             .withColumn("cy", F.explode(F.sequence(cell(F.col("box.min_y") - radius),
+                                                    cell(F.col("box.max_y") + radius)))))
+    pts = pts.withColumn("cx", cell(F.col("x"))).withColumn("cy", cell(F.col("y")))
+    near = geo.point_polyline_distance(F.col("x"), F.col("y"), F.col("pts"))
+    return (pts.join(cells, ["level", "cx", "cy"]).where(near < F.col("distance") - margin)
+            .groupBy(key).agg(F.count(F.lit(1)).alias("nearer_links")))
+
+
 def nearest_link(candidates: DataFrame, keys: Sequence[str] = ("event_id",)) -> DataFrame:
     """The nearest candidate per key, ties to the smallest link_id: ``*keys, link_id, distance``.
 

@@ -112,8 +112,8 @@ FROM d LEFT JOIN k ON k.link_txt = CAST(d.link_id AS VARCHAR) GROUP BY src_file"
 NETWORK_KEY = ("link_id", "day")
 
 
-def _network_counts(spark: SparkSession, source_dir: str, params: Params) -> DataFrame:
-    """How many trips had each slowest speed, per link, local day and clock bin."""
+def network_slowest(spark: SparkSession, source_dir: str, params: Params = DEFAULT) -> DataFrame:
+    """Slowest speed of each trip per link, local day and clock bin."""
     raw = read_table(spark, source_dir, "gps_pings")
     pings = (pg.matched_pings(raw, params)
              .select(F.col("link_num").cast("string").alias("link_id"), "trip_id", "speed",
@@ -121,7 +121,12 @@ def _network_counts(spark: SparkSession, source_dir: str, params: Params) -> Dat
                      .alias("day"),
                      (F.floor(F.col("point_time") / params.bin_s) * params.bin_s)
                      .cast("long").alias("bin_start")))
-    slowest = scoring.slowest_per_trip_bin(pings, NETWORK_KEY, "bin_start")
+    return scoring.slowest_per_trip_bin(pings, NETWORK_KEY, "bin_start")
+
+
+def _network_counts(spark: SparkSession, source_dir: str, params: Params) -> DataFrame:
+    """How many trips had each slowest speed, per link, local day and clock bin."""
+    slowest = network_slowest(spark, source_dir, params)
     return scoring.cluster_by(scoring.speed_counts(slowest, NETWORK_KEY, "bin_start"),
                               NETWORK_KEY)
 
@@ -161,7 +166,12 @@ NETWORK_BIN_SCORES_SQL = (f"WITH {NETWORK_BINS}\n"
                           "SELECT link_id, day, bin_start, median, p95, score FROM scored")
 
 
-def _clock_bin(bin_start: Column, params: Params) -> Column:
+def network_medians(spark: SparkSession, source_dir: str, params: Params = DEFAULT) -> DataFrame:
+    """Trips and median speed of every link in every clock bin of every local day."""
+    return scoring.bin_medians(_network_counts(spark, source_dir, params), NETWORK_KEY, "bin_start")
+
+
+def clock_bin(bin_start: Column, params: Params) -> Column:
     """Index of a bin within its local day."""
     seconds = F.pmod(bin_start + params.utc_offset_s, F.lit(timefn.DAY_S))
     return F.floor(seconds / params.bin_s).cast("int")
@@ -169,16 +179,19 @@ def _clock_bin(bin_start: Column, params: Params) -> Column:
 
 def link_speed_profile(spark: SparkSession, source_dir: str,
                        params: Params = DEFAULT) -> DataFrame:
+    """Each link's normal speed by week, weekday and clock bin (see :func:`speed_profile`)."""
+    return speed_profile(network_medians(spark, source_dir, params), params)
+
+
+def speed_profile(medians: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Each link's normal speed by week, weekday and clock bin: the median over the days that
     an accident on that weekday is compared with, so its own traffic does not count.
 
     A week has at most five such days, so they are gathered once and read for all weekdays.
     """
-    medians = scoring.bin_medians(_network_counts(spark, source_dir, params), NETWORK_KEY,
-                                  "bin_start")
     days = (medians.where(F.weekday("day") < 5)
             .groupBy("link_id", timefn.week_monday(F.col("day")).alias("week"),
-                     _clock_bin(F.col("bin_start"), params).alias("clock_bin"))
+                     clock_bin(F.col("bin_start"), params).alias("clock_bin"))
             .agg(F.collect_list(F.struct("median", (F.weekday("day") + 1).alias("weekday")))
                  .alias("days")))
     others = F.array_sort(F.transform(
@@ -234,7 +247,7 @@ def network_slowdowns(spark: SparkSession, source_dir: str,
              .select("link_id", "day", "bin_start",
                      ((F.col("score") - F.col("next.score")) * params.score_scale).alias("drop")))
     weeks = (drops.groupBy("link_id", timefn.week_monday(F.col("day")).alias("week"),
-                           _clock_bin(F.col("bin_start"), params).alias("clock_bin"))
+                           clock_bin(F.col("bin_start"), params).alias("clock_bin"))
              .agg(F.collect_list(F.struct("day", "bin_start", "drop")).alias("days")))
     # distances from the day's own drop (0 for itself): equal drops give a deviation of exactly 0
     away = F.transform(
