@@ -15,7 +15,8 @@ from slowlink.plans import deliveries, jobs
 from slowlink.session import build_session
 
 REPORT_MODULES = ["accident_reports", "accident_records", "labelled_reports",
-                  "network_reports", "saved_reports"]
+                  "network_reports", "saved_reports", "congestion", "label_reports",
+                  "learned_ranking"]
 
 
 def find_report(name: str):
