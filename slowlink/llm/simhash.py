@@ -9,20 +9,25 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slowlink.llm.common import read_texts
+from slowlink.llm.common import keep, read_texts
 from slowlink.llm.shingles import mix, shingle_hashes, word_hashes
 
 BITS = 128
 TERM_WORDS = 3
-#: Blocks of the search tables: any pair within the radius agrees on all but ``radius`` of them.
+#: Differing bits within which a search finds all fingerprints: a few changed words of a page.
+RADIUS = 15
+#: Blocks of the search tables: two fingerprints within a radius differ by at most radius // BLOCKS
+#: bits in at least one of them.
 BLOCKS = 8
+BLOCK_BITS = BITS // BLOCKS
 U = np.uint64
 
 
@@ -134,45 +139,65 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         "edited_fingerprint string, near_edited double, near_next double")
 
 
-def _hamming(a: Column, b: Column) -> Column:
-    """Differing bits of two hex fingerprints."""
-    def word(hexes: Column, k: int) -> Column:
-        return F.conv(F.substring(hexes, 1 + 8 * k, 8), 16, 10).cast("long")
+def near_pairs(queries: DataFrame, corpus: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """All pairs of a fingerprint ``a`` of ``queries`` and ``b`` of ``corpus`` within ``radius``
+    differing bits, with their ``distance``. Equal fingerprints are compared once.
 
-    return sum((F.bit_count(word(a, k).bitwiseXOR(word(b, k))) for k in range(BITS // 32)),
-               F.lit(0))
+    For each block of the fingerprint there is a table keyed by that block. A query looks up its own
+    block and all that differ from it in as few bits as the radius leaves to the closest block, so
+    an equality join finds every pair.
+    """
+    if not 0 <= radius < 3 * BLOCKS:
+        raise ValueError(f"radius must lie in 0..{3 * BLOCKS - 1}")  # more needs longer look-ups
+    flips = [sum(1 << bit for bit in bits) for n in range(radius // BLOCKS + 1)
+             for bits in combinations(range(BLOCK_BITS), n)]
+
+    def table(df: DataFrame, name: str, changes: list[int]) -> DataFrame:
+        digits = BLOCK_BITS // 4
+        parts = F.array(*[F.conv(F.substring("fingerprint", 1 + digits * k, digits), 16, 10).cast("int")
+                          for k in range(BLOCKS)])
+        return (df.select("fingerprint").where("fingerprint is not null").distinct()
+                .select(F.col("fingerprint").alias(name), parts.alias(f"{name}_parts"))
+                .select("*", F.posexplode(f"{name}_parts").alias("block", "value"))
+                .withColumn("value", F.explode(F.array(
+                    *[F.col("value").bitwiseXOR(F.lit(flip)) for flip in changes]))))
+
+    distance = sum((F.bit_count(F.col("a_parts")[k].bitwiseXOR(F.col("b_parts")[k]))
+                    for k in range(BLOCKS)), F.lit(0))
+    return (table(queries, "a", flips).join(table(corpus, "b", [0]), ["block", "value"])
+            .select("a", "b", distance.alias("distance")).where(F.col("distance") <= radius)
+            .distinct())
 
 
-def near_fingerprints(queries: DataFrame, corpus: DataFrame, radius: int = 3) -> DataFrame:
+def near_fingerprints(queries: DataFrame, corpus: DataFrame, radius: int = RADIUS) -> DataFrame:
     """All documents of ``corpus`` within ``radius`` differing bits of each query document.
 
-    Both have doc_id and fingerprint. The fingerprint is cut into BLOCKS blocks; two fingerprints
-    within the radius agree on at least BLOCKS - radius of them. For each choice of that many
-    blocks there is a table keyed by these blocks put first, so an equality join finds every pair
-    and long keys keep the lists short. Equal fingerprints are joined once and expanded last.
-    Returns query_id, doc_id and distance.
+    Both have doc_id and fingerprint. Returns query_id, doc_id and distance.
     """
-    from itertools import combinations
-    if not 0 <= radius < BLOCKS:
-        raise ValueError(f"radius must lie in 0..{BLOCKS - 1}")
-    width = BITS // 4 // BLOCKS
-    choices = list(combinations(range(BLOCKS), BLOCKS - radius))
-
-    def tables(df: DataFrame, name: str) -> DataFrame:
-        keys = [F.concat(F.lit(f"{k}:"), *[F.substring("fingerprint", 1 + width * b, width)
-                                           for b in choice]) for k, choice in enumerate(choices)]
-        return (df.select("fingerprint").where("fingerprint is not null").distinct()
-                .select(F.col("fingerprint").alias(name), F.explode(F.array(*keys)).alias("key")))
-
-    pairs = (tables(queries, "a").join(tables(corpus, "b"), "key").select("a", "b").distinct()
-             .withColumn("distance", _hamming(F.col("a"), F.col("b")))
-             .where(F.col("distance") <= radius))
-    return (pairs.join(queries.select(F.col("doc_id").alias("query_id"),
-                                      F.col("fingerprint").alias("a")), "a")
+    return (near_pairs(queries, corpus, radius)
+            .join(queries.select(F.col("doc_id").alias("query_id"),
+                                 F.col("fingerprint").alias("a")), "a")
             .join(corpus.select("doc_id", F.col("fingerprint").alias("b")), "b")
             .select("query_id", "doc_id", "distance"))
 
 
+def count_near(queries: DataFrame, corpus: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """``queries`` with ``n_near``: how many documents of ``corpus``, which holds the queries too, lie
+    within ``radius`` of each, itself not counted. Copies are counted, not listed."""
+    copies = corpus.groupBy(F.col("fingerprint").alias("b")).agg(F.count(F.lit(1)).alias("copies"))
+    near = (near_pairs(queries, corpus, radius).join(copies, "b")
+            .groupBy(F.col("a").alias("fingerprint")).agg((F.sum("copies") - 1).alias("n_near")))
+    return queries.join(near, "fingerprint").select(*queries.columns, "n_near")
+
+
+#: One document in so many is looked up among all others.
+QUERY_STEP = 100
+
+
 def fingerprint_all_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fingerprints of the whole documents table."""
-    return fingerprint_documents(read_texts(spark, source_dir))
+    """Fingerprints of the whole documents table; for every document whose id is divisible by
+    QUERY_STEP also how many others have a fingerprint near its own (``n_near``, else null)."""
+    prints = keep(fingerprint_documents(read_texts(spark, source_dir)))
+    is_query = F.coalesce(F.col("doc_id") % QUERY_STEP == 0, F.lit(False))
+    return count_near(prints.where(is_query), prints).unionByName(
+        prints.where(~is_query).withColumn("n_near", F.lit(None).cast("long")))

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -116,20 +117,70 @@ def test_fingerprints_with_next_document(spark):
     assert simhash.fingerprint_documents(spark.createDataFrame([], DOCS)).count() == 0
 
 
-def test_radius_search_equals_brute_force(spark):
+@pytest.mark.parametrize("radius", [3, 15, 20])
+def test_radius_search_equals_brute_force(spark, radius):
     rng = np.random.default_rng(3)
     base = rng.integers(0, 256, (6, 16), dtype=np.uint8)
     prints = []
-    for k in range(60):
+    for k in range(120):
         bits = np.unpackbits(base[k % 6])
-        bits[rng.choice(128, k % 5, replace=False)] ^= 1
+        bits[rng.choice(128, k % 13, replace=False)] ^= 1
         prints.append(np.packbits(bits))
     df = spark.createDataFrame([(k, p.tobytes().hex()) for k, p in enumerate(prints)],
                                "doc_id long, fingerprint string")
-    want = {(a, b, d) for a in range(60) for b in range(60)
-            if (d := int(np.bitwise_count(prints[a] ^ prints[b]).sum())) <= 3}
-    got = simhash.near_fingerprints(df, df, 3)
-    assert set(map(tuple, got.collect())) == want
+    want = {(a, b, d) for a in range(120) for b in range(120)
+            if (d := int(np.bitwise_count(prints[a] ^ prints[b]).sum())) <= radius}
+    got = list(map(tuple, simhash.near_fingerprints(df, df, radius).collect()))
+    assert len(got) == len(want) and set(got) == want
+    counts = {r["doc_id"]: r["n_near"] for r in
+              simhash.count_near(df.where("doc_id < 10"), df, radius).collect()}
+    assert counts == {a: sum(x == a for x, _, _ in want) - 1 for a in range(10)}
+
+
+def test_near_copies_are_counted_in_the_whole_table(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    rows = simhash.fingerprint_all_documents(spark, folder).collect()
+    prints = np.array([list(bytes.fromhex(r["fingerprint"])) for r in rows], np.uint8)
+    assert len({r["doc_id"] for r in rows}) == len(rows)
+    for r, own in zip(rows, prints, strict=True):
+        if r["doc_id"] % 100:
+            assert r["n_near"] is None
+        else:
+            near = np.bitwise_count(prints ^ own).sum(1, dtype=int) <= simhash.RADIUS
+            assert r["n_near"] == near.sum() - 1
+
+
+def passages_by_comparison(docs, items):
+    """(doc, item): similarity and first word of the best of all windows of the item's length."""
+    found = {}
+    for doc, text in docs:
+        for item, wanted in items:
+            size = min(len(wanted), len(text))
+            for start in range(len(text) - size + 1):
+                a, b = (Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4))
+                        for w in (text[start:start + size], wanted))
+                same = (a & b).total() / (a | b).total()
+                if same >= 0.8 and same > found.get((doc, item), (0, 0))[0]:
+                    found[doc, item] = same, start
+    return found
+
+
+def test_benchmark_passages_equal_comparison_of_all_windows(spark):
+    rng = random.Random(8)
+
+    def words(n, of=10**5):
+        return [f"w{rng.randrange(of)}" for _ in range(n)]
+
+    items = [(k, words(rng.choice([8, 20, 45, 90]), rng.choice([3, 10**5]))) for k in range(12)]
+    docs = [(doc, words(rng.randrange(30)) + edited(rng.choice(items)[1], rng, doc % 3)
+             + words(rng.randrange(30), 3)) for doc in range(60)]
+    want = passages_by_comparison(docs, items)
+    got = decontaminate.find_benchmark_passages(
+        spark.createDataFrame([(d, " ".join(w)) for d, w in docs], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string"))
+    got = {(r["doc_id"], r["item_id"]): (r["similarity"], r["start_word"]) for r in got.collect()}
+    assert len(want) > 20 and set(got) == set(want)
+    assert all(got[k][0] == pytest.approx(v[0]) and got[k][1] == v[1] for k, v in want.items())
 
 
 def test_benchmark_passages(spark):
