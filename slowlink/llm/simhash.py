@@ -14,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slowlink.llm.common import keep, read_texts
@@ -153,20 +153,29 @@ def near_pairs(queries: DataFrame, corpus: DataFrame, radius: int = RADIUS) -> D
              for bits in combinations(range(BLOCK_BITS), n)]
 
     def table(df: DataFrame, name: str, changes: list[int]) -> DataFrame:
-        digits = BLOCK_BITS // 4
-        parts = F.array(*[F.conv(F.substring("fingerprint", 1 + digits * k, digits), 16, 10).cast("int")
-                          for k in range(BLOCKS)])
-        return (df.select("fingerprint").where("fingerprint is not null").distinct()
-                .select(F.col("fingerprint").alias(name), parts.alias(f"{name}_parts"))
-                .select("*", F.posexplode(f"{name}_parts").alias("block", "value"))
-                .withColumn("value", F.explode(F.array(
-                    *[F.col("value").bitwiseXOR(F.lit(flip)) for flip in changes]))))
-
-    distance = sum((F.bit_count(F.col("a_parts")[k].bitwiseXOR(F.col("b_parts")[k]))
-                    for k in range(BLOCKS)), F.lit(0))
-    return (table(queries, "a", flips).join(table(corpus, "b", [0]), ["block", "value"])
-            .select("a", "b", distance.alias("distance")).where(F.col("distance") <= radius)
-            .distinct())
+        halves = [F.conv(F.substring("fingerprint", first, 16), 16, -10).cast("long").alias(column)
+                  for first, column in ((1, f"{name}_high"), (17, f"{name}_low"))]
+        keys = F.array(*[
+            F.shiftrightunsigned(half, shift).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)).cast("int")
+            + F.lit(block << BLOCK_BITS)
+            for block, (half, shift) in enumerate(
+                (f"{name}_{half}", shift) for half in ("high", "low")
+                for shift in range(64 - BLOCK_BITS, -1, -BLOCK_BITS))])
+        return (df.select("fingerprint").where("fingerprint is not null").distinct().select(*halves)
+                .withColumn("key", F.explode(keys))
+                .withColumn("key", F.explode(F.array(
+                    *[F.col("key").bitwiseXOR(F.lit(flip)) for flip in changes]))))
+
+    def text(name: str) -> Column:
+        return F.lower(F.concat(*[F.lpad(F.hex(f"{name}_{half}"), 16, "0")
+                                  for half in ("high", "low")])).alias(name)
+
+    distance = sum((F.bit_count(F.col(f"a_{half}").bitwiseXOR(F.col(f"b_{half}")))
+                    for half in ("high", "low")), F.lit(0))
+    # the look-ups are many times the queries that Spark measures: shuffled, never broadcast
+    return (table(queries, "a", flips).hint("merge").join(table(corpus, "b", [0]), "key")
+            .withColumn("distance", distance).where(F.col("distance") <= radius)
+            .drop("key").distinct().select(text("a"), text("b"), "distance"))
 
 
 def near_fingerprints(queries: DataFrame, corpus: DataFrame, radius: int = RADIUS) -> DataFrame:

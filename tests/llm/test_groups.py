@@ -137,6 +137,12 @@ def test_radius_search_equals_brute_force(spark, radius):
     assert counts == {a: sum(x == a for x, _, _ in want) - 1 for a in range(10)}
 
 
+def test_look_ups_of_fingerprints_are_not_broadcast(spark):
+    df = spark.createDataFrame([(k, f"{k:032x}") for k in range(5)], "doc_id long, fingerprint string")
+    plan = simhash.near_pairs(df, df)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_copies_are_counted_in_the_whole_table(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     rows = simhash.fingerprint_all_documents(spark, folder).collect()
