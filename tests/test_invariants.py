@@ -7,6 +7,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from table_helpers import data_dir, same_rows
+from slowlink.operators import scoring
 from slowlink.params import Params
 from slowlink.plans import accident_reports as rep
 from slowlink.plans import labelled_reports as lab
@@ -115,3 +116,19 @@ def test_metric_order(spark):
     assert m["n_events"] == lab.build_labelled_events(spark, src).count()
     incidents = read_table(spark, src, "incidents")
     assert m["n_events"] <= incidents.count()
+
+
+def test_pings_are_measured_once_for_all_accidents_of_a_link_and_hour(spark, monkeypatch):
+    src = data_dir(SRC)
+    one = accident_attribution(spark, src)
+    # made up for the test: every accident is recorded three times, under different numbers
+    copies = one.events.withColumn("copy", F.explode(F.array(*map(F.lit, "abc")))).withColumn(
+        "event_id", F.concat("event_id", "copy")).drop("copy")
+    three = accident_attribution(spark, src, events=copies)
+    measured = []
+    slowest = scoring.slowest_per_trip_bin
+    monkeypatch.setattr(scoring, "slowest_per_trip_bin",
+                        lambda pings, *key: measured.append(pings.count()) or slowest(pings, *key))
+    want, got = one.scores.collect(), three.scores.collect()
+    assert measured[0] == measured[1] > 0
+    assert same_rows(got, [(r[0] + copy, *r[1:]) for r in want for copy in "abc"])
