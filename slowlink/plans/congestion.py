@@ -90,28 +90,34 @@ def spread_upstream(seeds: DataFrame, cells: DataFrame, feeds: DataFrame,
 
 def _reached(spark: SparkSession, source_dir: str,
              params: Params) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The accidents, the slow cells, and the runs of them that each accident reaches."""
+    """The accidents with their ``queue``, the slow cells, and the runs of them that each queue
+    reaches (its id as ``event_id``). A queue starts at a link and an hour, and accidents with the
+    same most likely link and hour share it; those without such a link have none."""
     a = accident_attribution(spark, source_dir, params)
     cells = slow_cells(spark, source_dir, params)
     first = (F.ceil(F.col("t0") / params.bin_s) * params.bin_s).cast("long")
     bins = F.sequence(first, F.col("t0") + params.after_s - 1, F.lit(params.bin_s).cast("long"))
-    seeds = (ranking.best_links(a.ranked).select("event_id", "link_id")
-             .join(a.events.select("event_id", "t0"), "event_id")
-             .select("event_id", "link_id", F.explode(bins).alias("bin_start")))
+    best = ranking.best_links(a.ranked).select("event_id", "link_id")
+    events = materialize(
+        a.events.select("event_id", "t0").join(best, "event_id", "left")
+        .withColumn("queue", F.when(F.col("link_id").isNotNull(), F.concat_ws(":", "t0", "link_id"))))
+    seeds = (events.where("queue is not null").select("queue", "link_id", "t0").distinct()
+             .select(F.col("queue").alias("event_id"), "link_id", F.explode(bins).alias("bin_start")))
     slow = cells.select("link_id").distinct()  # others neither hold nor pass on a queue
     feeds = materialize(feeding_links(a.links.join(slow, "link_id", "left_semi")))
-    return a.events, cells, spread_upstream(seeds, cells, feeds, params.bin_s)
+    return events.select("event_id", "queue"), cells, spread_upstream(seeds, cells, feeds, params.bin_s)
 
 
 def accident_congestion_spread(spark: SparkSession, source_dir: str,
                                params: Params = DEFAULT) -> DataFrame:
     """The links that each accident's congestion reached: how many links upstream of its most
     likely link, from when to when, and for how many bins. Accidents without any have no row."""
-    _, _, runs = _reached(spark, source_dir, params)
+    events, _, runs = _reached(spark, source_dir, params)
     length = (F.col("run_end") - F.col("first_bin")) / params.bin_s + 1
-    return runs.groupBy("event_id", "link_id").agg(
+    spread = runs.groupBy(F.col("event_id").alias("queue"), "link_id").agg(
         F.min("hops").alias("hops"), F.min("first_bin").alias("first_bin"),
         F.max("run_end").alias("last_bin"), F.sum(length.cast("long")).alias("bins"))
+    return events.join(spread, "queue").drop("queue")
 
 
 def accident_delay_cost(spark: SparkSession, source_dir: str, params: Params = DEFAULT) -> DataFrame:
@@ -135,6 +141,7 @@ def accident_delay_cost(spark: SparkSession, source_dir: str, params: Params = D
     trips = (slowest.join(reached, ["link_id", "bin_start"])
              .select("event_id", "trip_id").distinct()
              .groupBy("event_id").agg(F.count(F.lit(1)).alias("trips")))
-    return (events.select("event_id").join(trips, "event_id", "left").join(hours, "event_id", "left")
+    costs = hours.join(trips, "event_id", "left").withColumnRenamed("event_id", "queue")
+    return (events.join(costs, "queue", "left")
             .select("event_id", F.coalesce("trips", F.lit(0).cast("long")).alias("trips"),
                     F.coalesce("lost_hours", F.lit(0.0)).alias("lost_hours")))

@@ -4,6 +4,8 @@ import math
 import random
 from collections import defaultdict, deque
 
+from pyspark.sql import functions as F
+
 from table_helpers import data_dir, duck
 from slowlink.plans import accident_reports as rep
 from slowlink.plans import congestion
@@ -108,3 +110,22 @@ def test_spread_and_cost_equal_search_over_tables(spark):
     assert set(delays) == set(cost)
     assert all(math.isclose(delays[e].lost_hours, v, abs_tol=1e-9) for e, v in cost.items())
     assert all((r.trips > 0) == (cost[e] > 0) for e, r in delays.items())
+
+
+def test_accidents_of_one_link_and_hour_share_a_queue(spark, monkeypatch):
+    src = data_dir("sf0.01")
+    chain, spread, seeds = congestion.accident_attribution, congestion.spread_upstream, []
+
+    def repeated(*args):  # made up for the test: every accident is recorded under two numbers
+        events = chain(*args).events.withColumn("copy", F.explode(F.array(F.lit("a"), F.lit("b"))))
+        return chain(*args, events=events.withColumn(
+            "event_id", F.concat("event_id", "copy")).drop("copy"))
+
+    monkeypatch.setattr(congestion, "spread_upstream",
+                        lambda s, *rest: seeds.append(s.count()) or spread(s, *rest))
+    want = congestion.accident_congestion_spread(spark, src).collect()
+    monkeypatch.setattr(congestion, "accident_attribution", repeated)
+    got = congestion.accident_congestion_spread(spark, src).collect()
+    assert seeds[0] == seeds[1] > 0
+    assert want and sorted(map(tuple, got)) == sorted(
+        (r[0] + copy, *r[1:]) for r in map(tuple, want) for copy in "ab")
