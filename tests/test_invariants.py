@@ -132,3 +132,22 @@ def test_pings_are_measured_once_for_all_accidents_of_a_link_and_hour(spark, mon
     want, got = one.scores.collect(), three.scores.collect()
     assert measured[0] == measured[1] > 0
     assert same_rows(got, [(r[0] + copy, *r[1:]) for r in want for copy in "abc"])
+
+
+def test_accidents_that_are_alike_are_scored_once(spark):
+    src = data_dir("sf0.01")
+    one = accident_attribution(spark, src)
+    # made up for the test: every accident is recorded three times, under different numbers
+    copies = one.events.withColumn("copy", F.explode(F.array(*map(F.lit, "abc")))).withColumn(
+        "event_id", F.concat("event_id", "copy")).drop("copy")
+    many = Params(broadcast_max_rows=0)
+    once = accident_attribution(spark, src, many)
+    three = accident_attribution(spark, src, many, events=copies)
+    assert once.shared.profiles.count() == three.shared.profiles.count() > 0
+    want = one.attributed.collect()
+    assert same_rows(once.attributed.collect(), want)
+    assert same_rows(three.attributed.collect(),
+                     [(r[0] + copy, *r[1:]) for r in want for copy in "abc"])
+    for stage in ("quantiles", "medians", "sufficient", "coverage", "diffs", "stats", "delta"):
+        rows = getattr(one, stage).collect()
+        assert rows and same_rows(getattr(once, stage).collect(), rows), stage
