@@ -8,8 +8,10 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from table_helpers import data_dir, same_rows
+from slowlink.operators import spatial
 from slowlink.operators.interval import bucket_ranges
 from slowlink.plans import accident_reports as rep
 from slowlink.plans.attribution import accident_attribution
@@ -56,6 +58,14 @@ def test_flagship_shuffles_only_the_small_sides(spark):
     assert len(shuffles) <= 2, physical
 
 
+def test_pairs_of_points_and_links_are_made_by_many_tasks(spark):
+    a = accident_attribution(spark, data_dir("sf0.1"))
+    near = spatial.links_within(a.events, a.links, a.params.radius_m)
+    assert near.select(F.spark_partition_id()).distinct().count() > 1
+    # the accidents are shuffled to be told apart and to be dealt out, their pairs are not
+    assert len(re.findall(r"\) Exchange\n", plan_of(near))) == 2
+
+
 def scanned_rows(df, table: str) -> int:
     """Rows the Parquet reader handed on of one table, after skipping row groups."""
     df.collect()
