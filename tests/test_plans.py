@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from table_helpers import data_dir, same_rows
 from slowlink.operators import spatial
 from slowlink.operators.interval import bucket_ranges
+from slowlink.params import Params
 from slowlink.plans import accident_reports as rep
 from slowlink.plans.attribution import accident_attribution
 from slowlink.sources import accidents as acc
@@ -66,6 +67,18 @@ def test_pairs_of_points_and_links_are_made_by_many_tasks(spark):
     assert len(re.findall(r"\) Exchange\n", plan_of(near))) == 2
 
 
+def test_links_meet_their_accidents_before_their_bins_are_listed(spark):
+    src = data_dir("sf0.01")
+    few = accident_attribution(spark, src)
+    many = accident_attribution(spark, src, Params(broadcast_max_rows=0))
+    for stage in ("medians", "scores", "diffs", "stats", "delta"):
+        rows = getattr(many, stage)
+        steps = re.findall(r"\b(Generate|\w+Join)\b", plan_of(rows).split("\n\n")[0])
+        assert steps[0] == "Generate", stage
+        want = getattr(few, stage).collect()
+        assert want and same_rows(rows.collect(), want), stage
+
+
 def scanned_rows(df, table: str) -> int:
     """Rows the Parquet reader handed on of one table, after skipping row groups."""
     df.collect()
